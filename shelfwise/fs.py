@@ -81,3 +81,9 @@ def delete(spark: SparkSession, path: str) -> None:
 def mkdirs(spark: SparkSession, path: str) -> None:
     fs, p = _path(spark, path)
     fs.mkdirs(p)
+
+
+def qualify(spark: SparkSession, path: str) -> str:
+    """The fully qualified form of ``path`` (scheme included), as Spark reports file paths."""
+    fs, p = _path(spark, path)
+    return str(fs.makeQualified(p).toString())

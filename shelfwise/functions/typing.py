@@ -60,3 +60,8 @@ def try_day_first_date(col: Column) -> Column:
 def day_first_date(col: Column, what: str = "date") -> Column:
     """Day/month/year text, with or without leading zeros (05/03/2020 and 5/3/2020)."""
     return _fail_when_unparsed(col, try_day_first_date(col), what)
+
+
+def ntz_literal(value: datetime) -> Column:
+    """A zone-less timestamp literal, independent of the session and process time zones."""
+    return F.lit(value.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")

@@ -15,7 +15,7 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, functions as F
 
-from shelfwise.functions.typing import utc_instant
+from shelfwise.functions.typing import ntz_literal, utc_instant
 from shelfwise.operators.layout import cluster_by
 from shelfwise.plans import marts, staging
 from shelfwise.plans.models import LAYER, MODEL_KEYS, MODEL_ORDER, STAMP_COLUMN
@@ -64,7 +64,7 @@ def _newer_than(inputs: dict[str, DataFrame], model: str, mark) -> dict[str, Dat
         # Raw stamps are stored instants: compare with an instant literal so the
         # filter reaches the Parquet scan.
         return {k: v.where(F.col("ingested_at") > utc_instant(mark)) for k, v in inputs.items()}
-    return {k: v.where(F.col("ingested_at") > F.lit(mark)) for k, v in inputs.items()}
+    return {k: v.where(F.col("ingested_at") > ntz_literal(mark)) for k, v in inputs.items()}
 
 
 def upsert(target: DataFrame, delta: DataFrame, key: Iterable[str]) -> DataFrame:
@@ -74,10 +74,11 @@ def upsert(target: DataFrame, delta: DataFrame, key: Iterable[str]) -> DataFrame
 
 
 def build_model(store: TableStore, raw: Mapping[str, DataFrame], model: str,
-                incremental: bool = True, rows_per_file: int = DEFAULT_ROWS_PER_FILE) -> bool:
+                incremental: bool = True, rows_per_file: int = DEFAULT_ROWS_PER_FILE,
+                cluster_facts: bool = True) -> bool:
     """Build or refresh one model; returns whether a new version was published."""
     layer = LAYER[model]
-    prep = _writer_prep(model, store, rows_per_file)
+    prep = _writer_prep(model, store, rows_per_file) if cluster_facts else None
     inputs = _input_for(model, store, raw)
     exists = store.exists(layer, model)
     if not incremental or not exists:
@@ -99,9 +100,36 @@ def build_model(store: TableStore, raw: Mapping[str, DataFrame], model: str,
 
 
 def build_all(store: TableStore, raw: Mapping[str, DataFrame], models: Iterable[str] = MODEL_ORDER,
-              incremental: bool = True, rows_per_file: int = DEFAULT_ROWS_PER_FILE) -> dict[str, bool]:
-    """Run the models in dependency order (staging, dimensions, facts)."""
-    return {m: build_model(store, raw, m, incremental, rows_per_file) for m in models}
+              incremental: bool = True, rows_per_file: int = DEFAULT_ROWS_PER_FILE,
+              cluster_facts: bool = True) -> dict[str, bool]:
+    """Run the models in dependency order (staging, dimensions, facts).
+
+    ``incremental=False`` is the full refresh: every model is rebuilt from
+    all of its input.
+    """
+    return {m: build_model(store, raw, m, incremental, rows_per_file, cluster_facts) for m in models}
+
+
+def upsert_date_partitions(store: TableStore, delta: DataFrame, layer: str, model: str,
+                           key: Iterable[str], date_column: str) -> int:
+    """Apply ``delta`` to a table stored by ``date_column``, rewriting only touched dates.
+
+    Touched dates are those of the delta rows and those the replaced rows
+    leave, so a row corrected to another date disappears from its old date;
+    a date left without rows is dropped from the new version.
+    """
+    key = list(key)
+    target = store.read(layer, model)
+    delta = delta.checkpoint(eager=True)
+    delta_keys = delta.select(*key).distinct()
+    leaving = target.join(delta_keys, key, "left_semi").select(date_column)
+    # One value per calendar date touched: a small, bounded set.
+    affected = [r[0] for r in delta.select(date_column).union(leaving).distinct().collect()]
+    in_affected = F.col(date_column).isin([d for d in affected if d is not None])
+    if None in affected:
+        in_affected = in_affected | F.col(date_column).isNull()
+    content = upsert(target.where(in_affected), delta, key)
+    return store.replace_partitions(content, layer, model, date_column, affected)
 
 
 def row_counts(store: TableStore, models: Iterable[str] = MODEL_ORDER) -> DataFrame:

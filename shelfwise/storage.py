@@ -21,6 +21,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from shelfwise import fs
 
+# Partition-path column carrying the table version that wrote a folder.
+VERSION_COLUMN = "wv"
+
 
 class TableStore:
     def __init__(self, spark: SparkSession, root: str, register: bool = True):
@@ -58,10 +61,12 @@ class TableStore:
         schema = T.StructType.fromJson(m["schema"])
         if not m["folders"]:
             return self.spark.createDataFrame([], schema)
-        reader = self.spark.read.schema(schema)
-        if m["partition_by"]:
-            reader = reader.option("basePath", m["base"])
-        return reader.parquet(*m["folders"]).select(*schema.fieldNames())
+        if not m["partition_by"]:
+            return self.spark.read.schema(schema).parquet(*m["folders"])
+        # Partitioned: folders are <base>/<col>=<value>/wv=<version>.
+        read_schema = T.StructType(schema.fields + [T.StructField(VERSION_COLUMN, T.IntegerType())])
+        return (self.spark.read.schema(read_schema).option("basePath", m["base"])
+                .parquet(*m["folders"]).select(*schema.fieldNames()))
 
     def read_or_none(self, layer: str, name: str) -> DataFrame | None:
         return self.read(layer, name) if self.exists(layer, name) else None
@@ -69,9 +74,10 @@ class TableStore:
     # -- writing ----------------------------------------------------------------
     def _publish(self, layer: str, name: str, version: int, schema: T.StructType,
                  base: str, folders: Sequence[str], partition_by: Sequence[str],
-                 parent: int | None) -> None:
+                 parent: int | None, tokens: Sequence[str] = ()) -> None:
         doc = {"version": version, "parent": parent, "schema": json.loads(schema.json()),
-               "base": base, "folders": list(folders), "partition_by": list(partition_by)}
+               "base": base, "folders": list(folders), "partition_by": list(partition_by),
+               "tokens": list(tokens)}
         path = f"{self.table_path(layer, name)}/_versions/v{version:06d}.json"
         fs.write_text_atomic(self.spark, path, json.dumps(doc, sort_keys=True))
         if self.register:
@@ -96,27 +102,33 @@ class TableStore:
         """
         parent = self.current_version(layer, name)
         version = (parent or 0) + 1
-        base = f"{self.table_path(layer, name)}/_data/w{version:06d}"
         out = prepare(df) if prepare else df
-        writer = out.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(base)
         if partition_by:
-            folders = self._partition_folders(base, partition_by)
-            # Partition values are read from the folder names below <table>/_data.
+            folders = self._write_partitions(out, layer, name, partition_by, version)
             base = f"{self.table_path(layer, name)}/_data"
         else:
+            base = f"{self.table_path(layer, name)}/_data/w{version:06d}"
+            out.write.mode("errorifexists").parquet(base)
             folders = [base]
         self._publish(layer, name, version, df.schema, base, folders, partition_by, parent)
         return version
 
-    def _partition_folders(self, base: str, partition_by: Sequence[str]) -> list[str]:
+    def _write_partitions(self, df: DataFrame, layer: str, name: str,
+                          partition_by: Sequence[str], version: int) -> list[str]:
+        """Write ``df`` as <col>=<value>/wv=<version> folders; return the new leaf folders.
+
+        Every version appends its own ``wv=`` folders below the same root, so
+        older versions stay intact and readable until a new version is published.
+        """
+        base = f"{self.table_path(layer, name)}/_data"
+        (df.withColumn(VERSION_COLUMN, F.lit(version))
+           .write.mode("append").partitionBy(*partition_by, VERSION_COLUMN).parquet(base))
         level = [base]
         for _ in partition_by:
             level = [f"{d}/{n}" for d in level for n in fs.list_names(self.spark, d)
                      if "=" in n and not n.startswith(("_", "."))]
-        return level
+        leaf = f"{VERSION_COLUMN}={version}"
+        return [f"{d}/{leaf}" for d in level if leaf in fs.list_names(self.spark, d)]
 
     def replace_partitions(self, df: DataFrame, layer: str, name: str,
                            partition_column: str, affected: Sequence[object]) -> int:
@@ -129,17 +141,44 @@ class TableStore:
         m = self.manifest(layer, name)
         parent = m["version"]
         version = parent + 1
-        base = f"{self.table_path(layer, name)}/_data/w{version:06d}"
-        df.write.mode("errorifexists").partitionBy(partition_column).parquet(base)
-        new_folders = self._partition_folders(base, [partition_column])
+        new_folders = self._write_partitions(df, layer, name, [partition_column], version)
         touched = {f"{partition_column}={'__HIVE_DEFAULT_PARTITION__' if v is None else v}"
                    for v in affected}
-        kept = [f for f in m["folders"] if f.rstrip("/").rsplit("/", 1)[-1] not in touched]
+        kept = [f for f in m["folders"] if f.rstrip("/").split("/")[-2] not in touched]
         schema = T.StructType.fromJson(m["schema"])
         self._publish(layer, name, version, schema, m["base"], kept + new_folders,
                       [partition_column], parent)
         return version
 
+    def create_empty(self, schema: T.StructType, layer: str, name: str) -> bool:
+        """Create the table with no rows if it has no version yet; returns whether it did."""
+        if self.exists(layer, name):
+            return False
+        self._publish(layer, name, 1, schema, f"{self.table_path(layer, name)}/_data", [], [], None)
+        return True
+
+    def append(self, df: DataFrame, layer: str, name: str, token: str | None = None) -> int | None:
+        """Append ``df`` as a new folder; the new version lists the old folders plus it.
+
+        With ``token``, an append already published under the same token is
+        skipped, so a retried batch is never added twice. Returns the new
+        version, or None when skipped.
+        """
+        m = self.manifest(layer, name)
+        if m is None:
+            raise FileNotFoundError(f"table {layer}.{name} does not exist")
+        if token is not None and token in m.get("tokens", []):
+            return None
+        parent = m["version"]
+        version = parent + 1
+        folder = f"{self.table_path(layer, name)}/_data/w{version:06d}"
+        schema = T.StructType.fromJson(m["schema"])
+        df.select(*schema.fieldNames()).write.mode("errorifexists").parquet(folder)
+        tokens = m.get("tokens", []) + ([token] if token else [])
+        self._publish(layer, name, version, schema, m["base"], m["folders"] + [folder], [],
+                      parent, tokens)
+        return version
+
     def data_files(self, layer: str, name: str) -> list[str]:
         m = self.manifest(layer, name)
         return [f for d in m["folders"] for f in fs.list_files(self.spark, d)]
