@@ -7,7 +7,8 @@ from decimal import Decimal
 from pyspark.sql import Column, functions as F
 from pyspark.sql.types import DecimalType
 
-_HUNDRED = F.lit(Decimal("100"))
+def _hundred():
+    return F.lit(Decimal("100"))
 
 
 def is_low_stock(quantity: Column, threshold: Column) -> Column:
@@ -19,7 +20,7 @@ def stock_buffer_pct(quantity: Column, threshold: Column) -> Column:
     """(quantity - threshold) * 100 / threshold, half up to 2 places; NULL for a 0 threshold."""
     q = quantity.cast(DecimalType(20, 0))
     t = F.nullif(threshold, F.lit(0)).cast(DecimalType(20, 0))
-    return F.round((q - t) * _HUNDRED / t, 2).cast(DecimalType(17, 2))
+    return F.round((q - t) * _hundred() / t, 2).cast(DecimalType(17, 2))
 
 
 def is_late_delivery(delay_days: Column) -> Column:
@@ -37,7 +38,7 @@ def delivery_status(delay_days: Column) -> Column:
 
 def net_sale_amount(amount: Column, discount_pct: Column) -> Column:
     """amount * (1 - pct / 100), half up to 2 places; the percentage is applied as stored."""
-    return F.round(amount * (F.lit(Decimal("1")) - discount_pct / _HUNDRED), 2).cast(DecimalType(16, 2))
+    return F.round(amount * (F.lit(Decimal("1")) - discount_pct / _hundred()), 2).cast(DecimalType(16, 2))
 
 
 def rate(numerator: Column, denominator: Column, places: int = 4) -> Column:

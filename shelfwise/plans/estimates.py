@@ -15,7 +15,8 @@ from pyspark.sql.types import DecimalType
 
 from shelfwise.functions.measures import rate
 
-ONE = F.lit(1)
+def _one():
+    return F.lit(1)
 
 
 def approx_distinct_products_per_store(fact_sales: DataFrame, rsd: float = 0.01,
@@ -28,11 +29,11 @@ def approx_distinct_products_per_store(fact_sales: DataFrame, rsd: float = 0.01,
     """
     est = (fact_sales.groupBy("store_id")
            .agg(F.approx_count_distinct("product_id", rsd).alias("_est"),
-                F.count(ONE).alias("transactions")))
+                F.count(_one()).alias("transactions")))
     small = est.where(F.col("_est") < exact_below).select("store_id")
     exact = (fact_sales.join(small, fact_sales["store_id"].eqNullSafe(small["store_id"]), "left_semi")
              .where(F.col("product_id").isNotNull()).select("store_id", "product_id").distinct()
-             .groupBy("store_id").agg(F.count(ONE).alias("_exact")))
+             .groupBy("store_id").agg(F.count(_one()).alias("_exact")))
     j = est.join(exact, est["store_id"].eqNullSafe(exact["store_id"]), "left").drop(exact["store_id"])
     return j.select("store_id", F.coalesce("_exact", "_est").cast("long").alias("distinct_products"),
                     "transactions")
@@ -47,7 +48,7 @@ def approx_sale_amount_quantiles(fact_sales: DataFrame, dim_products: DataFrame,
     j = (fact_sales.where(F.col("sale_amount").isNotNull()).select("product_id", "sale_amount")
          .join(dim_products.select("product_id", "category"), "product_id", "left"))
     q = (j.groupBy("category")
-         .agg(F.count(ONE).alias("n"),
+         .agg(F.count(_one()).alias("n"),
               F.percentile_approx("sale_amount", [0.5, 0.9, 0.99], accuracy).alias("_q")))
     money = DecimalType(10, 2)
     return q.select("category", "n", F.col("_q")[0].cast(money).alias("p50"),
@@ -114,9 +115,9 @@ def late_delivery_risk(fact_shipments: DataFrame, prior_weight: float = 20.0) ->
     late = F.col("is_late_delivery").cast("int")
     overall = delivered.agg(F.avg(late)).first()[0]
     carrier = delivered.groupBy(F.col("carrier").alias("_c_carrier")).agg(
-        F.sum(late).alias("_cl"), F.count(ONE).alias("_cn"))
+        F.sum(late).alias("_cl"), F.count(_one()).alias("_cn"))
     lane = delivered.groupBy(F.col("carrier").alias("_l_carrier"), F.col("warehouse_id").alias("_l_wh")).agg(
-        F.sum(late).alias("_ll"), F.count(ONE).alias("_ln"))
+        F.sum(late).alias("_ll"), F.count(_one()).alias("_ln"))
     k = F.lit(prior_weight)
     open_ = fact_shipments.where(F.col("actual_delivery_date").isNull())
     j = (open_.withColumn("_p0", F.lit(overall).cast("double"))

@@ -20,7 +20,8 @@ from shelfwise.operators.dedup import latest_order
 from shelfwise.operators.ranking import global_rank
 from shelfwise.schemas import PRODUCTS, SUPPLIERS
 
-ONE = F.lit(1)
+def _one():
+    return F.lit(1)
 
 
 def _zero_if_null(c: str):
@@ -28,7 +29,7 @@ def _zero_if_null(c: str):
 
 
 def _count():
-    return F.count(ONE)
+    return F.count(_one())
 
 
 def _delivery_aggs():
