@@ -14,7 +14,7 @@ def approx_distinct_products_per_store(spark: SparkSession, tables_dir: str) ->
 
 def approx_sale_amount_quantiles(spark, tables_dir):
     m = models(spark, tables_dir)
-    return est.approx_sale_amount_quantiles(m["fact_sales"], m["dim_products"])
+    return est.approx_sale_amount_quantiles(m["fact_sales"], m["stg_products"])  # same product rows as dim_products
 
 
 def approx_top_products(spark, tables_dir):

@@ -14,9 +14,16 @@ from shelfwise.jobs.common import models, raw_tables
 from shelfwise.plans import reports as r
 
 
+# dim_products has exactly the rows and product columns of stg_products (suppliers are
+# unique per key); reports that need no supplier column read the staged products and
+# skip the supplier join.
+def _products(m):
+    return m["stg_products"]
+
+
 def product_stockouts(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     m = models(spark, tables_dir)
-    return r.product_stockouts(m["fact_inventory"], m["dim_products"], k)
+    return r.product_stockouts(m["fact_inventory"], _products(m), k)
 
 
 def warehouse_efficiency(spark, tables_dir):
@@ -31,7 +38,7 @@ def supplier_lateness(spark, tables_dir):
 
 def regional_demand(spark, tables_dir):
     m = models(spark, tables_dir)
-    return r.regional_demand(m["fact_sales"], m["dim_stores"], m["dim_products"])
+    return r.regional_demand(m["fact_sales"], m["dim_stores"], _products(m))
 
 
 def carrier_performance(spark, tables_dir):
@@ -67,7 +74,7 @@ def inventory_daily_change(spark, tables_dir):
 
 def warehouse_stock_value(spark, tables_dir):
     m = models(spark, tables_dir)
-    return r.warehouse_stock_value(m["fact_inventory"], m["dim_products"])
+    return r.warehouse_stock_value(m["fact_inventory"], _products(m))
 
 
 def daily_store_sales(spark, tables_dir):
@@ -96,7 +103,7 @@ def discount_revenue(spark, tables_dir):
 
 def catalog_price_drift(spark, tables_dir):
     m = models(spark, tables_dir)
-    return r.catalog_price_drift(m["fact_sales"], m["dim_products"])
+    return r.catalog_price_drift(m["fact_sales"], _products(m))
 
 
 def store_cohort_sales(spark, tables_dir):
@@ -106,7 +113,7 @@ def store_cohort_sales(spark, tables_dir):
 
 def top_products_per_category(spark, tables_dir):
     m = models(spark, tables_dir)
-    return r.top_products_per_category(m["fact_sales"], m["dim_products"])
+    return r.top_products_per_category(m["fact_sales"], _products(m))
 
 
 def shipped_vs_sold(spark, tables_dir):
