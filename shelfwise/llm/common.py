@@ -2,8 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import os
+import tempfile
+import zipfile
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+
+import shelfwise
 from shelfwise.session import new_workspace
 
 
@@ -16,3 +24,28 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     path = new_workspace(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@lru_cache(maxsize=None)
+def _ship(application: str) -> None:
+    path = os.path.join(tempfile.mkdtemp(prefix="shelfwise-"), "shelfwise.zip")
+    with zipfile.PyZipFile(path, "w") as archive:
+        archive.writepy(os.path.dirname(shelfwise.__file__))
+    SparkSession.active().sparkContext.addPyFile(path)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Let the Python workers of all executors import this package; done once per application."""
+    _ship(spark.sparkContext.applicationId)
+
+
+def map_batches(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+                schema) -> DataFrame:
+    """``df.mapInArrow`` with this package at hand in the workers."""
+    ship_package(df.sparkSession)
+    return df.mapInArrow(function, schema)
+
+
+def values(column: pa.Array) -> Iterator:
+    """The column's values one at a time, so that long texts are not all copied at once."""
+    return (x.as_py() for x in column)

@@ -20,12 +20,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
+from shelfwise.llm.common import map_batches, values
 from shelfwise.llm.passages import common_words
 from shelfwise.llm.tokens import slices
 
 # Words per step; two steps make the window that is compared with the items.
 STEP_WORDS = 32
-MIN_COSINE = 0.25
+MIN_COSINE = 0.3
 # Share of an item's words, in order, that shows a copy, and that suffices beside the answer.
 COPY_SHARE = 0.8
 PARAPHRASE_SHARE = 0.55
@@ -64,13 +65,14 @@ class LatentIndex:
     items: list[Item]
     columns: dict[str, int]  # word -> column
     idf: np.ndarray
-    vectors: np.ndarray  # latent vector and squared weight of each word; the last row is for unknown words
+    vectors: np.ndarray  # latent vector and squared weight of each word
     targets: np.ndarray  # unit latent vectors of the items, one per column
+    longest: int  # words of the longest item
 
     def find(self, text: str | None) -> dict[int, tuple[float, float, int]]:
         """For each item in ``text``: share of its words in order, cosine and first word."""
         found: dict[int, tuple[float, float, int]] = {}
-        overlap = 2 * max((len(i.words) for i in self.items), default=0) + 2 * STEP_WORDS
+        overlap = 2 * self.longest + 2 * STEP_WORDS
         tail: list[str] = []
         passed = 0
         for part in slices(text or ""):
@@ -87,26 +89,33 @@ class LatentIndex:
             return
         unknown = len(self.idf)
         at = np.fromiter(map(self.columns.get, words, repeat(unknown)), np.int64, len(words))
-        steps = np.add.reduceat(self.vectors[at], np.arange(0, len(at), STEP_WORDS), axis=0)
-        windows = steps.copy()
-        windows[:-1] += steps[1:]
-        length = np.sqrt(np.maximum(windows[:, -1:], 1e-9))
-        cosine = windows[:, :-1] @ self.targets / length
+        known = np.flatnonzero(at != unknown)
+        steps = np.zeros((-(-len(at) // STEP_WORDS), self.vectors.shape[1]), np.float32)
+        filled, first = np.unique(known // STEP_WORDS, return_index=True)
+        if not len(filled):
+            return
+        steps[filled] = np.add.reduceat(self.vectors[at[known]], first, axis=0)
+        steps[:-1] += steps[1:]
+        cosine = steps[:, :-1] @ self.targets / np.sqrt(np.maximum(steps[:, -1:], 1e-9))
+        near, last = set(), -1
         for window, item in np.argwhere(cosine >= MIN_COSINE).tolist():
-            start = window * STEP_WORDS
-            share, first = self._check(self.items[item], words, at, start, start + 2 * STEP_WORDS)
+            start, end = window * STEP_WORDS, (window + 2) * STEP_WORDS
+            if window != last:
+                near, last = set(at[max(0, start - self.longest):end + self.longest].tolist()), window
+            # With too few of the item's words, in whatever order, no closer look is needed.
+            columns = self.items[item].columns
+            if sum(map(near.__contains__, columns)) < PARAPHRASE_SHARE * len(columns):
+                continue
+            share, first_word = self._check(self.items[item], words, at, start, end)
             if share:
-                yield item, share, min(1.0, float(cosine[window, item])), first
+                yield item, share, min(1.0, float(cosine[window, item])), first_word
 
     def _check(self, item: Item, words: list[str], at: np.ndarray, start: int, end: int) -> tuple[float, int]:
         """Share of the item's words found in order near a window, or 0 if that is not enough."""
         n = len(item.words)
         low = max(0, start - n)
-        around = at[low:end + n].tolist()
-        if sum(map(set(around).__contains__, item.columns)) < PARAPHRASE_SHARE * n:
-            return 0.0, 0  # too few of its words, in whatever order
         # Rare words that both have tell where the item would begin.
-        begins = sorted(low + i - item.rare[c] for i, c in enumerate(around) if c in item.rare)
+        begins = sorted(low + i - item.rare[c] for i, c in enumerate(at[low:end + n].tolist()) if c in item.rare)
         if not begins:
             return 0.0, 0
         begin, room = begins[len(begins) // 2], max(3, n // 5)
@@ -130,11 +139,11 @@ def _gram_product(rows: DataFrame, matrix: np.ndarray) -> np.ndarray:
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(shared.value.shape)
         for batch in batches:
-            for columns, weights in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            for columns, weights in zip(values(batch.column(0)), values(batch.column(1))):
                 total[columns] += np.outer(weights, np.asarray(weights) @ shared.value[columns])
         yield pa.RecordBatch.from_pydict({"part": pa.array([total.tobytes()], pa.binary())})
 
-    parts = rows.mapInArrow(multiply, "part binary").toLocalIterator()
+    parts = rows.transform(map_batches, multiply, "part binary").toLocalIterator()
     return sum((np.frombuffer(p.part).reshape(matrix.shape) for p in parts), np.zeros(matrix.shape))
 
 
@@ -156,7 +165,7 @@ def _document_frequencies(docs: DataFrame, columns: dict[str, int]) -> tuple[np.
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, n, total = shared.value, np.zeros(len(shared.value) + 1, np.int64), 0
         for batch in batches:
-            for text in batch.column(0).to_pylist():
+            for text in values(batch.column(0)):
                 held: set[str] = set()
                 for part in slices(text or ""):
                     held |= known.keys() & _words(part)
@@ -167,7 +176,8 @@ def _document_frequencies(docs: DataFrame, columns: dict[str, int]) -> tuple[np.
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(n[used])], ["word", "n"])
 
     # A row per benchmark word and one for the total.
-    rows = docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).collect()
+    rows = (docs.select("text").transform(map_batches, count, "word long, n long")
+            .groupBy("word").agg(F.sum("n").alias("n")).collect())
     n = np.zeros(len(columns) + 1, np.int64)
     for r in rows:
         n[r.word] = r.n
@@ -207,11 +217,10 @@ def build_indexes(docs: DataFrame, benchmark: DataFrame, item_id: str = "item_id
             if kept.min() >= KEPT_LENGTH or rank >= len(columns):
                 break
             rank *= 2
-        vectors = np.zeros((len(columns) + 1, basis.shape[1] + 1), np.float32)
-        vectors[:-1, :-1] = basis * idf[:, None]
-        vectors[:-1, -1] = idf ** 2
+        vectors = np.hstack([basis * idf[:, None], idf[:, None] ** 2]).astype(np.float32)
         indexes.append(LatentIndex(chosen, columns, idf, vectors,
-                                   (targets / np.maximum(kept, 1e-9)[:, None]).T.astype(np.float32)))
+                                   (targets / np.maximum(kept, 1e-9)[:, None]).T.astype(np.float32),
+                                   max(len(i.words) for i in chosen)))
     return indexes
 
 
@@ -235,7 +244,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_column: str = "
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 rows = [(row, shared.value.items[item].id, *result)
-                        for row, t in enumerate(batch.column(1).to_pylist())
+                        for row, t in enumerate(values(batch.column(1)))
                         for item, result in sorted(shared.value.find(t).items())]
                 row, item, share, cosine, first = zip(*rows) if rows else ((),) * 5
                 yield pa.RecordBatch.from_arrays(
@@ -243,7 +252,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_column: str = "
                      pa.array(share, pa.float64()), pa.array(cosine, pa.float64()), pa.array(first, pa.int64())],
                     ["doc_id", "item_id", "word_share", "cosine", "first_word"])
 
-        found = found.unionByName(source.mapInArrow(search, schema))
+        found = found.unionByName(source.transform(map_batches, search, schema))
     return found
 
 
@@ -257,8 +266,8 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text",
 
         def keep(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield batch.filter(pa.array([not shared.value.find(t) for t in batch.column(position).to_pylist()],
+                yield batch.filter(pa.array([not shared.value.find(t) for t in values(batch.column(position))],
                                             pa.bool_()))
 
-        docs = docs.mapInArrow(keep, docs.schema)
+        docs = docs.transform(map_batches, keep, docs.schema)
     return docs

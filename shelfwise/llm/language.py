@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
+from shelfwise.llm.common import map_batches, values
 from shelfwise.llm.tokens import slices
 
 UNKNOWN = "und"
@@ -92,13 +93,13 @@ def learn_profiles(labelled: DataFrame, id_column: str = "doc_id", text: str = "
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for value, lang in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            for value, lang in zip(values(batch.column(0)), values(batch.column(1))):
                 codes, counts = ngrams(value)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([lang] * len(codes), pa.string()), pa.array(codes), pa.array(counts.astype(np.int64))],
                     ["lang", "code", "n"])
 
-    totals = (chosen.select("text", "lang").mapInArrow(count, "lang string, code long, n long")
+    totals = (chosen.select("text", "lang").transform(map_batches, count, "lang string, code long, n long")
               .groupBy("lang", "code").agg(F.sum("n").alias("n")))
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "code"))
     ranked: dict[str, list[int]] = {lang: [] for lang in shares}
@@ -127,14 +128,14 @@ def identify(docs: DataFrame, id_column: str = "doc_id", text: str = "text", lan
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [shared.value.predict(t) for t in batch.column(2).to_pylist()]
+            found = [shared.value.predict(t) for t in values(batch.column(2))]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array([x for x, _ in found], pa.string()),
                  pa.array([s for _, s in found], pa.float64())], ["doc_id", "held_out", "lang_pred", "score"])
 
-    return source.mapInArrow(
-        predict, f"doc_id {source.schema['doc_id'].dataType.simpleString()}, held_out boolean, "
-                 "lang_pred string, score double")
+    id_type = source.schema["doc_id"].dataType.simpleString()
+    return source.transform(
+        map_batches, predict, f"doc_id {id_type}, held_out boolean, lang_pred string, score double")
 
 
 def drop_unidentified(docs: DataFrame, id_column: str = "doc_id", text: str = "text",
@@ -146,7 +147,7 @@ def drop_unidentified(docs: DataFrame, id_column: str = "doc_id", text: str = "t
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            known = [shared.value.predict(t)[0] != UNKNOWN for t in batch.column(position).to_pylist()]
+            known = [shared.value.predict(t)[0] != UNKNOWN for t in values(batch.column(position))]
             yield batch.filter(pa.array(known, pa.bool_()))
 
-    return docs.mapInArrow(keep, docs.schema)
+    return docs.transform(map_batches, keep, docs.schema)

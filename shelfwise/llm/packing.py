@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from shelfwise.llm import tokens
-from shelfwise.llm.common import stored
+from shelfwise.llm.common import map_batches, ship_package, stored, values
 
 SEQUENCE_TOKENS = 2048
 END_ID = 0
@@ -48,7 +48,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, id_column: str = "doc_id", tex
         ids = tokens.piece_ids(shared.value)
         for batch in batches:
             rows, piece, start, length, crc = [], [], [], [], []
-            for row, value in enumerate(batch.column(1).to_pylist()):
+            for row, value in enumerate(values(batch.column(1))):
                 data, at = memoryview(ids.of(value) + end), 0
                 for i, n in enumerate(cut_lengths(len(data) // 4, capacity)):
                     rows.append(row)
@@ -63,8 +63,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, id_column: str = "doc_id", tex
                 ["doc_id", "piece", "start", "length", "ids_crc32"])
 
     id_type = source.schema["doc_id"].dataType.simpleString()
-    return source.mapInArrow(
-        cut, f"doc_id {id_type}, piece int, start long, length long, ids_crc32 long")
+    return source.transform(map_batches, cut, f"doc_id {id_type}, piece int, start long, length long, ids_crc32 long")
 
 
 def pack_lengths(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -81,11 +80,10 @@ def pack_lengths(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.nda
         change[0] = 1 - 2 * gaps[n]
         change[gaps[n:] == 0] = np.iinfo(np.int64).max
         gap = n + int(change.argmin())
-        fresh = 2 * gaps[capacity - n] + 1 if n < capacity else 0
-        if members[gap] and change[gap - n] <= fresh:
+        if members[gap]:
             sequence[i] = members[gap].pop()
             gaps[gap] -= 1
-        else:
+        else:  # no open sequence has room
             gap, sequence[i] = capacity, opened
             opened += 1
         offset[i] = capacity - gap
@@ -97,6 +95,7 @@ def pack_lengths(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.nda
 
 def _pack_groups(pieces: DataFrame, capacity: int, group_pieces: int, first_group: int) -> DataFrame:
     """Pack the rows of a stored table in even groups, each by itself."""
+    ship_package(pieces.sparkSession)
     groups = max(1, round(pieces.count() / group_pieces))
 
     def place(frame: pd.DataFrame) -> pd.DataFrame:

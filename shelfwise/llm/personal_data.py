@@ -17,6 +17,8 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from shelfwise.llm.common import map_batches, values
+
 BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "iban", "ssn", "secret")
 THRESHOLD = 0.5
@@ -151,7 +153,7 @@ def detect(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> Da
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [find_spans(t or "") for t in batch.column(1).to_pylist()]
+            found = [find_spans(t or "") for t in values(batch.column(1))]
             base = [[s for s in spans if s.kind in BASE_KINDS] for spans in found]
             counts = [pa.array([sum(s.kind == kind for s in spans) for spans in base], pa.int64())
                       for kind in BASE_KINDS]
@@ -164,8 +166,8 @@ def detect(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> Da
 
     id_type = source.schema["doc_id"].dataType.simpleString()
     counts = ", ".join(f"n_{kind} long" for kind in BASE_KINDS)
-    return source.mapInArrow(
-        scan, f"doc_id {id_type}, {counts}, base_sha256 string, spans string, scores array<double>")
+    return source.transform(
+        map_batches, scan, f"doc_id {id_type}, {counts}, base_sha256 string, spans string, scores array<double>")
 
 
 def mask(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -177,7 +179,7 @@ def mask(docs: DataFrame, text: str = "text") -> DataFrame:
 
     def replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [t and mask_spans(t, find_spans(t)) for t in batch.column(position).to_pylist()]
+            texts = [t and mask_spans(t, find_spans(t)) for t in values(batch.column(position))]
             yield batch.set_column(position, batch.schema.field(position), pa.array(texts, batch.schema.field(position).type))
 
-    return docs.mapInArrow(replace, docs.schema)
+    return docs.transform(map_batches, replace, docs.schema)

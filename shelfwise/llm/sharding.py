@@ -62,7 +62,9 @@ def interleave_shards(docs: DataFrame, shards: int = SHARDS, seed: int = SEED, i
             .withColumn("_unit", F.shiftrightunsigned("_shuffle", 11) / F.lit(float(1 << 53))))
     ties = ["_shuffle", "doc_id", "text_crc32", "size"]
     ranked = _rank(rows, ["_stratum"], "_unit", buckets, ["_unit", *ties], "_rank", "_size")
-    ranked = stored(ranked.withColumn("_fraction", (F.col("_rank") + 0.5) / F.col("_size"))
+    # Each source starts at a place of its own between two ranks, so that small ones don't all step at once.
+    phase = F.pmod(F.xxhash64(F.lit(seed), "_stratum"), F.lit(1000)) / 1000
+    ranked = stored(ranked.withColumn("_fraction", (F.col("_rank") + phase) / F.col("_size"))
                     .drop("_unit", "_rank", "_size").withColumn("_all", F.lit(0)), "shard-ranks")
     placed = _rank(ranked, ["_all"], "_fraction", buckets, ["_fraction", "_stratum", *ties], "_place", "_rows")
     return (placed.withColumn("shard", F.expr(f"CAST(_place * {shards} div {total} AS INT)"))

@@ -18,7 +18,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, functions as F
 
-from shelfwise.llm.common import stored
+from shelfwise.llm.common import map_batches, ship_package, stored, values
 from shelfwise.llm.components import connected_components
 
 SHINGLE_WORDS = 3
@@ -61,11 +61,12 @@ def fingerprints(docs: DataFrame, id_column: str = "doc_id", text: str = "text",
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            prints = np.array([fingerprint(t, shingle_words) for t in batch.column(1).to_pylist()], np.uint64)
+            prints = np.array([fingerprint(t, shingle_words) for t in values(batch.column(1))], np.uint64)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints.view(np.int64))],
                                              ["doc_id", "print"])
 
-    return source.mapInArrow(compute, f"doc_id {source.schema['doc_id'].dataType.simpleString()}, print long")
+    id_type = source.schema["doc_id"].dataType.simpleString()
+    return source.transform(map_batches, compute, f"doc_id {id_type}, print long")
 
 
 def code_words() -> np.ndarray:
@@ -136,6 +137,7 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     ``prints`` is a stored table of distinct fingerprints. An anchor with many
     rows is cut into slices, and every pair of slices is compared by itself.
     """
+    ship_package(prints.sparkSession)
     codes = 1 if prints.count() <= ONE_CODE_FINGERPRINTS else 2
 
     def place(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

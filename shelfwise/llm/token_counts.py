@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from shelfwise.llm import tokens
+from shelfwise.llm.common import map_batches, values
 
 # Entries of the broadcast table; with the longest cached piece this bounds its size.
 FREQUENT_PIECES = 4096
@@ -26,7 +27,7 @@ def _heavy_pieces(limit: int):
         counts: Counter[str] = Counter()
         total = removed = 0
         for batch in batches:
-            for text in batch.column(0).to_pylist():
+            for text in values(batch.column(0)):
                 for part in tokens.slices(text or ""):
                     found = tokens.pieces(part)
                     total += len(found)
@@ -50,8 +51,8 @@ def frequent_pieces(docs: DataFrame, text: str = "text", limit: int = FREQUENT_P
     Every task reads whole texts and passes on a summary of at most ``limit``
     pieces, so what is exchanged does not grow with the length of the texts.
     """
-    summaries = docs.select(F.col(text).cast("string").alias("text")).mapInArrow(
-        _heavy_pieces(limit), "piece string, n long")
+    summaries = docs.select(F.col(text).cast("string").alias("text")).transform(
+        map_batches, _heavy_pieces(limit), "piece string, n long")
     top = (summaries.groupBy("piece").agg(F.sum("n").alias("n"))
            .orderBy(F.desc("n"), "piece").limit(limit).collect())
     return [r.piece for r in top]
@@ -92,13 +93,13 @@ def count_tokens(docs: DataFrame, tokenizer: str, id_column: str = "doc_id", tex
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lengths = _Lengths(shared.value[1], tokens.piece_ids(shared.value[0]))
         for batch in batches:
-            n = [lengths.of(t) for t in batch.column(2).to_pylist()]
+            n = [lengths.of(t) for t in values(batch.column(2))]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(n, pa.int64()),
                  pa.array([x > max_tokens for x in n], pa.bool_())],
                 ["doc_id", "n_bytes", "n_tokens", "over_limit"])
 
     id_type = source.schema["doc_id"].dataType.simpleString()
-    return source.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
-                         "text").mapInArrow(
-        count, f"doc_id {id_type}, n_bytes long, n_tokens long, over_limit boolean")
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes")
+    return source.select("doc_id", n_bytes, "text").transform(
+        map_batches, count, f"doc_id {id_type}, n_bytes long, n_tokens long, over_limit boolean")

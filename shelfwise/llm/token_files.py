@@ -31,6 +31,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from shelfwise.llm import tokens
+from shelfwise.llm.common import map_batches, values
 
 END_ID = 0
 # Documents are gathered into blocks until they have this many ids.
@@ -97,7 +98,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, id_column: str
         ids = tokens.piece_ids(shared.value)
         file, block, start, rows, n = TaskContext.get().partitionId(), 0, 0, [], 0
         for batch in batches:
-            for doc, value in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            for doc, value in zip(values(batch.column(0)), values(batch.column(1))):
                 rows.append((doc, ids.of(value) + end))
                 n += len(rows[-1][1]) // 4
                 if n >= BLOCK_IDS:
@@ -111,7 +112,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, id_column: str
     id_type = source.schema["doc_id"].dataType.simpleString()
     (source.repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie")
      .select("doc_id", "text")
-     .mapInArrow(encode, f"file int, block int, start long, n_ids long, doc_ids array<{id_type}>, "
+     .transform(map_batches, encode, f"file int, block int, start long, n_ids long, doc_ids array<{id_type}>, "
                          "lengths array<long>, vocabulary binary, control binary, data binary")
      .write.option("compression", "uncompressed").parquet(path))
 
@@ -152,8 +153,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """Documents of written files: doc_id, start (ids of all documents before it), n_tokens, ids_crc32."""
     blocks = spark.read.parquet(path)
     id_type = blocks.schema["doc_ids"].dataType.elementType.simpleString()
-    docs = blocks.drop("block").mapInArrow(
-        _documents, f"file int, doc_id {id_type}, start long, n_tokens long, ids_crc32 long")
+    docs = blocks.drop("block").transform(
+        map_batches, _documents, f"file int, doc_id {id_type}, start long, n_tokens long, ids_crc32 long")
     # One row per file, so the window over all of them stays small.
     before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
     files = (blocks.groupBy("file").agg(F.sum("n_ids").alias("ids"))

@@ -20,7 +20,7 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 # of one very long document are never all in memory at once.
 SLICE_CHARS = 1 << 20
 # Cached pieces per worker, and the longest piece that is cached.
-CACHE_PIECES = 600_000
+CACHE_PIECES = 300_000
 CACHE_PIECE_CHARS = 64
 
 _CUT = re.compile(r"(?=[ \n]\S)")

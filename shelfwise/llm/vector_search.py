@@ -13,7 +13,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from shelfwise.llm.common import stored
+from shelfwise.llm.common import ship_package, stored
+
 
 SCALE = 256
 BLOCK_ROWS = 2048
@@ -80,6 +81,7 @@ def top_inner_products(vectors: DataFrame, k: int = 5, query_divisor: int = 50,
     they end. Rows that repeat an id are candidates of their own, though never
     for a query with that id. Other columns of ``vectors`` are ignored.
     """
+    ship_package(vectors.sparkSession)
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))))
     rows = stored(vectors.where(F.col(vector).isNotNull() & F.col(id_column).isNotNull() & finite).select(
         F.col(id_column).cast("long").alias("id"),
