@@ -67,17 +67,17 @@ def decode_ranks(control: bytes, data: bytes) -> Iterator[np.ndarray]:
 
 def _block(file: int, block: int, start: int, rows: list, id_type: pa.DataType) -> pa.RecordBatch:
     ids = np.frombuffer(b"".join(data for _, data in rows), "<u4")
-    distinct, inverse, counts = np.unique(ids, return_inverse=True, return_counts=True)
-    order = np.argsort(-counts, kind="stable")
-    rank = np.empty(len(order), "<u4")
-    rank[order] = np.arange(len(order))
-    control, data = encode_ranks(rank[inverse])
+    counts = np.bincount(ids)
+    vocabulary = np.argsort(-counts, kind="stable")[:np.count_nonzero(counts)].astype("<u4")
+    rank = np.zeros(len(counts), "<u4")
+    rank[vocabulary] = np.arange(len(vocabulary))
+    control, data = encode_ranks(rank[ids])
     return pa.RecordBatch.from_pydict({
         "file": pa.array([file], pa.int32()), "block": pa.array([block], pa.int32()),
         "start": pa.array([start], pa.int64()), "n_ids": pa.array([len(ids)], pa.int64()),
         "doc_ids": pa.array([[doc for doc, _ in rows]], pa.list_(id_type)),
         "lengths": pa.array([[len(data) // 4 for _, data in rows]], pa.list_(pa.int64())),
-        "vocabulary": pa.array([distinct[order].tobytes()], pa.binary()),
+        "vocabulary": pa.array([vocabulary.tobytes()], pa.binary()),
         "control": pa.array([control], pa.binary()), "data": pa.array([data], pa.binary())})
 
 
