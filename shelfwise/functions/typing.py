@@ -48,8 +48,9 @@ def iso_date(col: Column, what: str = "date") -> Column:
 
 
 def try_iso_date(col: Column) -> Column:
-    """Like :func:`iso_date` but NULL for text that does not parse."""
-    return col.try_cast("date")
+    """ISO year-month-day text, optionally followed by a time; NULL for any other text, spaces included."""
+    iso = r"^\d{4}-\d{1,2}-\d{1,2}([T ]\d{1,2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:?\d{2})?)?$"
+    return F.when(col.rlike(iso), col.try_cast("date"))
 
 
 def try_day_first_date(col: Column) -> Column:

@@ -73,35 +73,17 @@ def upsert_inventory_snapshots(spark: SparkSession, tables_dir: str, cut: dt.dat
     return store.read("marts", "fact_inventory")
 
 
-# The entity whose new loads make a model's delta non-empty.
-_DRIVING_ENTITY = {
-    "stg_products": "products", "stg_suppliers": "suppliers", "stg_warehouses": "warehouses",
-    "stg_stores": "stores", "stg_inventory": "inventory", "stg_shipments": "shipments",
-    "stg_sales": "sales", "dim_products": "products", "dim_suppliers": "suppliers",
-    "dim_warehouses": "warehouses", "dim_stores": "stores", "fact_sales": "sales",
-    "fact_inventory": "inventory", "fact_shipments": "shipments",
-}
-
-
 def replay_incremental_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replay every load in stamp order through the incremental models.
 
-    Run i sees all raw rows stamped up to the i-th distinct stamp. A model is
-    refreshed in a run only when its driving entity received rows with that
-    stamp; otherwise its delta is empty by construction and it keeps its
-    version. Facts are clustered once, after the last run.
+    Run i sees all raw rows stamped up to the i-th distinct stamp and applies
+    every model's cursor; a model whose delta is empty keeps its version.
+    Facts are clustered once, after the last run.
     """
     raw = read_all_raw(spark, tables_dir)
-    loads = None
-    for name, df in raw.items():
-        part = df.select("ingested_at", F.lit(name).alias("entity")).distinct()
-        loads = part if loads is None else loads.unionByName(part)
-    # One row per (load stamp, entity): bounded by the number of loads, not by data.
-    load_rows = loads.orderBy("ingested_at").collect()
-    stamps = sorted({r.ingested_at for r in load_rows})
-    entities_at: dict = {}
-    for r in load_rows:
-        entities_at.setdefault(r.ingested_at, set()).add(r.entity)
+    # One value per load: bounded by the number of loads, not by data.
+    stamps = sorted({r.ingested_at for df in raw.values() for r in df.select("ingested_at").distinct().collect()
+                     if r.ingested_at is not None})
     store = new_store(spark, "replay")
     changed = {m: 0 for m in MODEL_ORDER}
     for i, stamp in enumerate(stamps):
@@ -109,8 +91,7 @@ def replay_incremental_batches(spark: SparkSession, tables_dir: str) -> DataFram
         if i == 0:
             builds.build_all(store, upto, cluster_facts=False)
             continue
-        todo = [m for m in MODEL_ORDER if _DRIVING_ENTITY[m] in entities_at[stamp]]
-        for m, did in builds.build_all(store, upto, todo, cluster_facts=False).items():
+        for m, did in builds.build_all(store, upto, cluster_facts=False).items():
             changed[m] += int(did)
     for fact, keys in FACT_CLUSTER_KEYS.items():
         store.write(store.read("marts", fact), "marts", fact, prepare=lambda d, k=keys: cluster_by(d, k))

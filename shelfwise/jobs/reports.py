@@ -28,7 +28,7 @@ def product_stockouts(spark: SparkSession, tables_dir: str, k: int = 20) -> Data
 
 def warehouse_efficiency(spark, tables_dir):
     m = models(spark, tables_dir)
-    return r.warehouse_efficiency(m["dim_warehouses"], m["fact_shipments"], m["fact_inventory"])
+    return r.warehouse_efficiency(m["dim_warehouses"], m["stg_shipments"], m["fact_inventory"])
 
 
 def supplier_lateness(spark, tables_dir):
@@ -46,7 +46,7 @@ def carrier_performance(spark, tables_dir):
 
 
 def warehouse_store_lanes(spark, tables_dir):
-    return r.warehouse_store_lanes(models(spark, tables_dir)["fact_shipments"])
+    return r.warehouse_store_lanes(models(spark, tables_dir)["stg_shipments"])
 
 
 def supplier_scorecard(spark, tables_dir):
@@ -61,7 +61,7 @@ def reorder_alerts(spark, tables_dir):
 
 def inventory_days_of_cover(spark, tables_dir):
     m = models(spark, tables_dir)
-    return r.inventory_days_of_cover(m["fact_inventory"], m["fact_shipments"])
+    return r.inventory_days_of_cover(m["fact_inventory"], m["stg_shipments"])
 
 
 def stockout_streaks(spark, tables_dir):
@@ -118,7 +118,7 @@ def top_products_per_category(spark, tables_dir):
 
 def shipped_vs_sold(spark, tables_dir):
     m = models(spark, tables_dir)
-    return r.shipped_vs_sold(m["fact_shipments"], m["fact_sales"])
+    return r.shipped_vs_sold(m["stg_shipments"], m["fact_sales"])
 
 
 def delivery_status_by_week(spark, tables_dir):

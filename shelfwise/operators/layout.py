@@ -47,15 +47,14 @@ def bucket_columns(df: DataFrame, keys: Sequence[str], bits: int = 8,
                    row_count: int | None = None) -> list[Column]:
     """One order-preserving bucket number in [0, 2^bits) per key.
 
-    Boundaries come from a sample of at most ``MAX_SAMPLE_ROWS`` rows, so
-    what reaches the driver is bounded whatever the table size.
+    Boundaries come from an even sample of about ``MAX_SAMPLE_ROWS`` rows of
+    the whole table, so what reaches the driver is bounded whatever its size.
     """
     buckets = 1 << bits
     if row_count is None:
         row_count = df.count()
-    fraction = min(1.0, 2.0 * MAX_SAMPLE_ROWS / max(row_count, 1))
-    sample = (df.select(*keys).sample(withReplacement=False, fraction=fraction, seed=17)
-                .limit(MAX_SAMPLE_ROWS).collect())
+    fraction = min(1.0, MAX_SAMPLE_ROWS / max(row_count, 1))
+    sample = df.select(*keys).sample(withReplacement=False, fraction=fraction, seed=17).collect()
     cols = []
     for j, k in enumerate(keys):
         cuts = _boundaries([r[j] for r in sample], buckets)
@@ -78,7 +77,10 @@ def interleave(bucket_cols: Sequence[Column], bits: int = 8) -> Column:
 
 def cluster_by(df: DataFrame, keys: Sequence[str], rows_per_file: int = 1_000_000,
                row_count: int | None = None, bits: int = 8) -> DataFrame:
-    """Range-partition and sort ``df`` on the interleaved key; one partition per output file."""
+    """Range-partition and sort ``df`` on the interleaved key; one partition per output file.
+
+    The keys and a row hash break ties, so that a cell with many rows is split over several files.
+    """
     if row_count is None:
         row_count = df.count()
     files = max(1, math.ceil(row_count / rows_per_file))
@@ -87,6 +89,7 @@ def cluster_by(df: DataFrame, keys: Sequence[str], rows_per_file: int = 1_000_00
                                     zip(bucket_columns(df, keys, bits, row_count), names)])
     return (with_buckets.withColumn("_zorder", interleave([F.col(n) for n in names], bits))
                         .drop(*names)
-                        .repartitionByRange(files, "_zorder")
+                        .withColumn("_row", F.xxhash64(*df.columns))
+                        .repartitionByRange(files, "_zorder", *keys, "_row")
                         .sortWithinPartitions("_zorder", *keys)
-                        .drop("_zorder"))
+                        .drop("_zorder", "_row"))

@@ -12,6 +12,7 @@ published atomically, so a failed run leaves the previous table readable.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, functions as F
 
@@ -107,7 +108,14 @@ def build_all(store: TableStore, raw: Mapping[str, DataFrame], models: Iterable[
     ``incremental=False`` is the full refresh: every model is rebuilt from
     all of its input.
     """
-    return {m: build_model(store, raw, m, incremental, rows_per_file, cluster_facts) for m in models}
+    models, changed = list(models), {}
+    for layer in ("stg_", "dim_", "fact_"):
+        # Models of one layer do not read each other, so their jobs share the cluster.
+        names = [m for m in models if m.startswith(layer)]
+        with ThreadPoolExecutor(max_workers=len(names) or 1) as pool:
+            changed |= zip(names, pool.map(
+                lambda m: build_model(store, raw, m, incremental, rows_per_file, cluster_facts), names))
+    return {m: changed[m] for m in models}
 
 
 def upsert_date_partitions(store: TableStore, delta: DataFrame, layer: str, model: str,

@@ -1,9 +1,7 @@
 """Approximate answers, a demand forecast and a late-delivery risk score.
 
-Sketch-based aggregates (HyperLogLog++ distinct counts, Greenwald-Khanna
-quantiles) merge partial sketches map-side, so a store or category holding a
-third of all rows costs one small sketch per task instead of a shuffle of its
-rows.
+Quantile sketches merge map-side, so a category holding a third of all rows
+costs one small sketch per task instead of a shuffle of its rows.
 """
 
 from __future__ import annotations
@@ -19,24 +17,15 @@ def _one():
     return F.lit(1)
 
 
-def approx_distinct_products_per_store(fact_sales: DataFrame, rsd: float = 0.01,
-                                       exact_below: int = 200) -> DataFrame:
-    """HyperLogLog++ estimate of distinct products per store, exact for small stores.
+def approx_distinct_products_per_store(fact_sales: DataFrame) -> DataFrame:
+    """Distinct products and transactions of every store.
 
-    Stores whose estimate is below ``exact_below`` are recounted exactly from
-    their distinct (store, product) pairs; large stores keep the sketch
-    estimate (relative standard deviation ``rsd``).
+    Rows are first reduced to (store, product) pairs, map-side, so the count
+    is exact for every store and costs no more than its number of products.
     """
-    est = (fact_sales.groupBy("store_id")
-           .agg(F.approx_count_distinct("product_id", rsd).alias("_est"),
-                F.count(_one()).alias("transactions")))
-    small = est.where(F.col("_est") < exact_below).select("store_id")
-    exact = (fact_sales.join(small, fact_sales["store_id"].eqNullSafe(small["store_id"]), "left_semi")
-             .where(F.col("product_id").isNotNull()).select("store_id", "product_id").distinct()
-             .groupBy("store_id").agg(F.count(_one()).alias("_exact")))
-    j = est.join(exact, est["store_id"].eqNullSafe(exact["store_id"]), "left").drop(exact["store_id"])
-    return j.select("store_id", F.coalesce("_exact", "_est").cast("long").alias("distinct_products"),
-                    "transactions")
+    pairs = fact_sales.groupBy("store_id", "product_id").agg(F.count(_one()).alias("n"))
+    return pairs.groupBy("store_id").agg(F.count("product_id").alias("distinct_products"),
+                                         F.sum("n").alias("transactions"))
 
 
 def approx_sale_amount_quantiles(fact_sales: DataFrame, dim_products: DataFrame,
@@ -72,18 +61,20 @@ def heavy_hitter_products(fact_sales: DataFrame, threshold: float = 0.01) -> Dat
         "product_id", F.col("units").cast("long"), F.round(share, 4).cast(DecimalType(10, 4)).alias("share")))
 
 
-def demand_forecast(fact_sales: DataFrame, horizon_days: int = 7) -> DataFrame:
+def demand_forecast(fact_sales: DataFrame, horizon_days: int = 7, history_weeks: int = 1) -> DataFrame:
     """Daily units per store and product for the ``horizon_days`` after the last sale date.
 
-    forecast = the pair's mean daily units over the observed days (days
-    without sales count as 0) times the store's weekday factor (its units on
-    that weekday relative to its average weekday), rounded to 2 places.
+    forecast = the pair's mean daily units over the last ``history_weeks``
+    whole weeks (days without sales count as 0) times the store's weekday
+    factor (its units on that weekday relative to its average weekday),
+    rounded to 2 places. Whole weeks hold every weekday equally often, and a
+    few late rows of earlier days do not stretch the history.
     """
     sales = fact_sales.where(F.col("store_id").isNotNull() & F.col("product_id").isNotNull()
                              & F.col("sale_date").isNotNull() & F.col("quantity_sold").isNotNull())
-    first_day, last_day = sales.agg(F.min("sale_date"), F.max("sale_date")).first()
-    if first_day is None:
-        first_day = last_day = dt.date(1970, 1, 1)
+    last_day = sales.agg(F.max("sale_date")).first()[0] or dt.date(1970, 1, 1)
+    first_day = last_day - dt.timedelta(days=7 * history_weeks - 1)
+    sales = sales.where(F.col("sale_date") >= F.lit(first_day))
     days = F.datediff(F.col("last_day"), F.col("first_day")) + 1
     pair = (sales.groupBy("store_id", "product_id").agg(F.sum("quantity_sold").alias("_units"))
             .withColumn("first_day", F.lit(first_day)).withColumn("last_day", F.lit(last_day)))
@@ -104,9 +95,13 @@ def demand_forecast(fact_sales: DataFrame, horizon_days: int = 7) -> DataFrame:
                       F.round(F.greatest(fc, F.lit(0.0)), 2).cast(DecimalType(20, 2)).alias("forecast_units"))
 
 
-def late_delivery_risk(fact_shipments: DataFrame, prior_weight: float = 20.0) -> DataFrame:
+def late_delivery_risk(fact_shipments: DataFrame, prior_weight: float = 20.0,
+                       as_of: dt.date | None = None) -> DataFrame:
     """Risk that an undelivered shipment arrives late, from delivered shipments.
 
+    A shipment due before ``as_of`` (by default the day of the newest load) is
+    late for certain and scores 1.
+
     The late rate of its (carrier, warehouse) lane is shrunk toward the
     carrier's rate, and that toward the overall rate, each with
     ``prior_weight`` pseudo-shipments, so thin lanes borrow strength.
@@ -118,6 +113,8 @@ def late_delivery_risk(fact_shipments: DataFrame, prior_weight: float = 20.0) ->
         F.sum(late).alias("_cl"), F.count(_one()).alias("_cn"))
     lane = delivered.groupBy(F.col("carrier").alias("_l_carrier"), F.col("warehouse_id").alias("_l_wh")).agg(
         F.sum(late).alias("_ll"), F.count(_one()).alias("_ln"))
+    as_of = as_of or fact_shipments.agg(F.to_date(F.max("loaded_at"))).first()[0]
+    overdue = F.coalesce(F.col("expected_delivery_date") < F.lit(as_of), F.lit(False))
     k = F.lit(prior_weight)
     open_ = fact_shipments.where(F.col("actual_delivery_date").isNull())
     j = (open_.withColumn("_p0", F.lit(overall).cast("double"))
@@ -130,7 +127,7 @@ def late_delivery_risk(fact_shipments: DataFrame, prior_weight: float = 20.0) ->
     return j.select("shipment_id", "warehouse_id", "store_id", "product_id", "supplier_id", "carrier",
                     "shipment_date", "expected_delivery_date",
                     F.coalesce(F.col("_ln"), F.lit(0)).cast("long").alias("lane_delivered"),
-                    F.round(pl, 4).cast(DecimalType(6, 4)).alias("late_risk"))
+                    F.when(overdue, 1).otherwise(F.round(pl, 4)).cast(DecimalType(6, 4)).alias("late_risk"))
 
 
 def holdout_split(fact_sales: DataFrame, last_days: int = 2) -> tuple[DataFrame, DataFrame, dt.date | None]:

@@ -277,8 +277,9 @@ def abc_product_classes(fact_sales: DataFrame) -> DataFrame:
     share = F.col("running").cast(DecimalType(38, 2)) / F.nullif(F.col("total"), F.lit(0))
     return ranked.select("product_id", "revenue", "rank",
                          F.round(share, 6).cast(DecimalType(10, 6)).alias("cumulative_share"),
-                         F.when(share <= F.lit(0.8).cast(DecimalType(2, 1)), "A")
-                          .when(share <= F.lit(0.95).cast(DecimalType(3, 2)), "B")
+                         # Compared without dividing, which would round the share.
+                         F.when(F.col("running") * 100 <= F.col("total") * 80, "A")
+                          .when(F.col("running") * 100 <= F.col("total") * 95, "B")
                           .otherwise("C").alias("abc_class"))
 
 

@@ -38,9 +38,13 @@ def reload_inputs(spark: SparkSession, keys: Sequence[str], bucket_root: str, la
     old = _per_input(before.where(F.col("source_file").isin(keys)), price_column).checkpoint(eager=True)
     csv_keys = [k for k in keys if k.endswith(".csv")]
     json_keys = [k for k in keys if k.endswith(".json")]
-    land(stamp(read_inputs(spark, bucket_root, entity, csv_keys, json_keys), now), landing_root, entity)
+    incoming = stamp(read_inputs(spark, bucket_root, entity, csv_keys, json_keys), now)
+    # An input edited down to no records writes no output; the one it had before must not come back.
+    filled = {r.source_file for r in incoming.select("source_file").distinct().collect()}
+    land(incoming, landing_root, entity)
     outputs = landed_outputs(spark, landing_root, entity)
-    fresh = read_landed(spark, landing_root, entity, [outputs[k] for k in keys if k in outputs])
+    fresh = (read_landed(spark, landing_root, entity, [outputs[k] for k in keys if k in filled])
+             if filled else before.limit(0))
     store.write(before.where(~F.col("source_file").isin(keys)).unionByName(fresh), "raw", table)
     new = _per_input(fresh, price_column)
     (new.select("source_file", F.lit(entity).alias("entity"), F.col("rows").alias("record_count"),

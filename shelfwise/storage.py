@@ -15,6 +15,7 @@ they can be queried with SQL.
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
@@ -23,6 +24,13 @@ from shelfwise import fs
 
 # Partition-path column carrying the table version that wrote a folder.
 VERSION_COLUMN = "wv"
+# Description of the catalog entries that a store makes; it replaces no others.
+OWNER = "Current version of a versioned table"
+
+
+def _attempt(version: int) -> str:
+    """A folder name that no earlier, failed attempt at the same version has used."""
+    return f"{version:06d}-{uuid.uuid4().hex[:8]}"
 
 
 class TableStore:
@@ -64,7 +72,7 @@ class TableStore:
         if not m["partition_by"]:
             return self.spark.read.schema(schema).parquet(*m["folders"])
         # Partitioned: folders are <base>/<col>=<value>/wv=<version>.
-        read_schema = T.StructType(schema.fields + [T.StructField(VERSION_COLUMN, T.IntegerType())])
+        read_schema = T.StructType(schema.fields + [T.StructField(VERSION_COLUMN, T.StringType())])
         return (self.spark.read.schema(read_schema).option("basePath", m["base"])
                 .parquet(*m["folders"]).select(*schema.fieldNames()))
 
@@ -86,12 +94,15 @@ class TableStore:
     def _register(self, layer: str, name: str) -> None:
         m = self.manifest(layer, name)
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
-        self.spark.sql(f"DROP TABLE IF EXISTS {layer}.{name}")
-        self.spark.sql(f"DROP VIEW IF EXISTS {layer}.{name}")
+        if self.spark.catalog.tableExists(f"{layer}.{name}"):
+            if self.spark.catalog.getTable(f"{layer}.{name}").description != OWNER:
+                return  # someone else's table keeps its name and its data
+            self.spark.sql(f"DROP TABLE {layer}.{name}")
         if not m["partition_by"] and len(m["folders"]) == 1:
             # External table over the published folder; dropping it keeps the files.
             self.spark.catalog.createTable(f"{layer}.{name}", path=m["folders"][0],
-                                           source="parquet", schema=T.StructType.fromJson(m["schema"]))
+                                           source="parquet", schema=T.StructType.fromJson(m["schema"]),
+                                           description=OWNER)
 
     def write(self, df: DataFrame, layer: str, name: str,
               partition_by: Sequence[str] = (), prepare=None) -> int:
@@ -107,7 +118,7 @@ class TableStore:
             folders = self._write_partitions(out, layer, name, partition_by, version)
             base = f"{self.table_path(layer, name)}/_data"
         else:
-            base = f"{self.table_path(layer, name)}/_data/w{version:06d}"
+            base = f"{self.table_path(layer, name)}/_data/w{_attempt(version)}"
             out.write.mode("errorifexists").parquet(base)
             folders = [base]
         self._publish(layer, name, version, df.schema, base, folders, partition_by, parent)
@@ -120,14 +131,14 @@ class TableStore:
         Every version appends its own ``wv=`` folders below the same root, so
         older versions stay intact and readable until a new version is published.
         """
-        base = f"{self.table_path(layer, name)}/_data"
-        (df.withColumn(VERSION_COLUMN, F.lit(version))
+        base, attempt = f"{self.table_path(layer, name)}/_data", _attempt(version)
+        (df.withColumn(VERSION_COLUMN, F.lit(attempt))
            .write.mode("append").partitionBy(*partition_by, VERSION_COLUMN).parquet(base))
         level = [base]
         for _ in partition_by:
             level = [f"{d}/{n}" for d in level for n in fs.list_names(self.spark, d)
                      if "=" in n and not n.startswith(("_", "."))]
-        leaf = f"{VERSION_COLUMN}={version}"
+        leaf = f"{VERSION_COLUMN}={attempt}"
         return [f"{d}/{leaf}" for d in level if leaf in fs.list_names(self.spark, d)]
 
     def replace_partitions(self, df: DataFrame, layer: str, name: str,
@@ -171,7 +182,7 @@ class TableStore:
             return None
         parent = m["version"]
         version = parent + 1
-        folder = f"{self.table_path(layer, name)}/_data/w{version:06d}"
+        folder = f"{self.table_path(layer, name)}/_data/w{_attempt(version)}"
         schema = T.StructType.fromJson(m["schema"])
         df.select(*schema.fieldNames()).write.mode("errorifexists").parquet(folder)
         tokens = m.get("tokens", []) + ([token] if token else [])

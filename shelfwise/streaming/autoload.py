@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfwise.schemas import ENTITIES
 from shelfwise.sources.bulk import create_namespaces, create_raw_tables
 from shelfwise.storage import TableStore
+from shelfwise.streaming.state import MAX_FILE_AGE
 
 
 def start_auto_load(spark: SparkSession, landing_root: str, store: TableStore, entity: str,
@@ -23,7 +24,7 @@ def start_auto_load(spark: SparkSession, landing_root: str, store: TableStore, e
     ent = ENTITIES[entity]
     create_namespaces(spark)
     create_raw_tables(store, [entity])
-    reader = spark.readStream.schema(ent.raw_schema)
+    reader = spark.readStream.schema(ent.raw_schema).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(f"{landing_root}/{entity}")
