@@ -25,5 +25,9 @@ def demand_forecast(spark, tables_dir):
     return est.demand_forecast(models(spark, tables_dir)["fact_sales"])
 
 
+def forecast_accuracy(spark, tables_dir):
+    return est.forecast_accuracy(models(spark, tables_dir)["fact_sales"])
+
+
 def late_delivery_risk(spark, tables_dir):
     return est.late_delivery_risk(models(spark, tables_dir)["fact_shipments"])

@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.jobs.common import models, raw_tables
-from shelfwise.plans import reports as r
+from shelfwise.plans import audits, reports as r, supply
 
 
 # dim_products has exactly the rows and product columns of stg_products (suppliers are
@@ -139,3 +139,28 @@ def product_price_history(spark, tables_dir):
 
 def supplier_change_history(spark, tables_dir):
     return r.supplier_change_history(raw_tables(spark, tables_dir)["suppliers"])
+
+
+def supplier_lead_time(spark, tables_dir):
+    return supply.supplier_lead_time(models(spark, tables_dir)["fact_shipments"])
+
+
+def late_deliveries_by_stock(spark, tables_dir):
+    m = models(spark, tables_dir)
+    return supply.late_deliveries_by_stock(m["stg_shipments"], m["fact_inventory"])
+
+
+def stock_transfer_plan(spark, tables_dir):
+    return supply.stock_transfer_plan(models(spark, tables_dir)["fact_inventory"])
+
+
+def sale_amount_audit(spark, tables_dir):
+    return audits.sale_amount_audit(models(spark, tables_dir)["stg_sales"])
+
+
+def sales_restatement(spark, tables_dir):
+    return audits.sales_restatement(raw_tables(spark, tables_dir)["sales"])
+
+
+def standardise_text_values(spark, tables_dir):
+    return audits.standardise_text_values(raw_tables(spark, tables_dir))

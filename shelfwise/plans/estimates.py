@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import DecimalType
 
 from shelfwise.functions.measures import rate
@@ -61,38 +61,83 @@ def heavy_hitter_products(fact_sales: DataFrame, threshold: float = 0.01) -> Dat
         "product_id", F.col("units").cast("long"), F.round(share, 4).cast(DecimalType(10, 4)).alias("share")))
 
 
-def demand_forecast(fact_sales: DataFrame, horizon_days: int = 7, history_weeks: int = 1) -> DataFrame:
-    """Daily units per store and product for the ``horizon_days`` after the last sale date.
+def demand_forecast(fact_sales: DataFrame, horizon_days: int = 7, history_weeks: int = 4,
+                    first_date: dt.date | None = None) -> DataFrame:
+    """Daily units per store and product for ``horizon_days`` days.
 
-    forecast = the pair's mean daily units over the last ``history_weeks``
-    whole weeks (days without sales count as 0) times the store's weekday
-    factor (its units on that weekday relative to its average weekday),
-    rounded to 2 places. Whole weeks hold every weekday equally often, and a
-    few late rows of earlier days do not stretch the history.
+    They start at ``first_date``, by default the day after the last sale date.
+    forecast = the pair's mean daily units over the history (days without
+    sales count as 0) times the store's weekday factor, rounded to 2 places.
+    The history is the last ``history_weeks`` weeks, from the first day with
+    more than a tenth of the busiest day's units: a few late rows of earlier
+    days do not stretch it. A weekday's factor is its mean units relative to
+    the store's mean day, drawn toward 1 as if by one more, average occurrence.
     """
     sales = fact_sales.where(F.col("store_id").isNotNull() & F.col("product_id").isNotNull()
                              & F.col("sale_date").isNotNull() & F.col("quantity_sold").isNotNull())
-    last_day = sales.agg(F.max("sale_date")).first()[0] or dt.date(1970, 1, 1)
-    first_day = last_day - dt.timedelta(days=7 * history_weeks - 1)
+    # One row per date.
+    per_day = {r.sale_date: r.units for r in
+               sales.groupBy("sale_date").agg(F.sum("quantity_sold").alias("units")).collect()}
+    last_day = max(per_day, default=dt.date(1970, 1, 1))
+    recent = {d: n for d, n in per_day.items() if d > last_day - dt.timedelta(weeks=history_weeks)}
+    first_day = min((d for d, n in recent.items() if n * 10 > max(recent.values())), default=last_day)
+    days = (last_day - first_day).days + 1
     sales = sales.where(F.col("sale_date") >= F.lit(first_day))
-    days = F.datediff(F.col("last_day"), F.col("first_day")) + 1
-    pair = (sales.groupBy("store_id", "product_id").agg(F.sum("quantity_sold").alias("_units"))
-            .withColumn("first_day", F.lit(first_day)).withColumn("last_day", F.lit(last_day)))
-    pair = pair.select("store_id", "product_id", "last_day", days.alias("history_days"),
-                       (F.col("_units") / days).alias("avg_daily_units"))
-    weekday = (sales.groupBy("store_id", F.dayofweek("sale_date").alias("dow"))
-               .agg(F.sum("quantity_sold").alias("_u")))
-    w = Window.partitionBy("store_id")  # at most seven rows per store
-    factor = weekday.select("store_id", "dow",
-                            (F.col("_u") / F.nullif(F.avg("_u").over(w), F.lit(0))).alias("weekday_factor"))
-    ahead = pair.withColumn("forecast_date", F.explode(F.sequence(
-        F.date_add("last_day", 1), F.date_add("last_day", horizon_days))))
-    out = ahead.join(factor, (ahead["store_id"] == factor["store_id"])
-                     & (F.dayofweek(ahead["forecast_date"]) == factor["dow"]), "left").drop(factor["store_id"])
-    fc = F.col("avg_daily_units") * F.coalesce(F.col("weekday_factor"), F.lit(1.0))
-    return out.select("store_id", "product_id", "forecast_date", "history_days",
-                      F.round(F.col("avg_daily_units"), 4).cast(DecimalType(20, 4)).alias("avg_daily_units"),
-                      F.round(F.greatest(fc, F.lit(0.0)), 2).cast(DecimalType(20, 2)).alias("forecast_units"))
+    pair = sales.groupBy("store_id", "product_id").agg((F.sum("quantity_sold") / days).alias("avg_daily_units"))
+    weekday = F.dayofweek("sale_date")
+    store = sales.groupBy("store_id").agg(
+        (F.sum("quantity_sold") / days).alias("_mean"),
+        F.array(*(F.coalesce(F.sum(F.when(weekday == d, F.col("quantity_sold"))), F.lit(0))
+                  for d in range(1, 8))).alias("_by_weekday"))
+    start = first_date or last_day + dt.timedelta(days=1)
+    ahead = [start + dt.timedelta(days=i) for i in range(horizon_days)]
+    history = [first_day + dt.timedelta(days=i) for i in range(days)]
+    seen = F.array(*(F.lit(sum(d.isoweekday() % 7 == k for d in history)) for k in range(7)))
+    at = F.dayofweek("forecast_date") - 1
+    factor = (F.coalesce(F.get("_by_weekday", at) / F.nullif(F.col("_mean"), F.lit(0.0)), F.get(seen, at)) + 1) \
+        / (F.get(seen, at) + 1)
+    out = pair.join(store, "store_id").withColumn("forecast_date", F.explode(F.array(*map(F.lit, ahead))))
+    forecast = F.greatest(F.col("avg_daily_units") * factor, F.lit(0.0))
+    return out.select("store_id", "product_id", "forecast_date", F.lit(days).alias("history_days"),
+                      F.round("avg_daily_units", 4).cast(DecimalType(20, 4)).alias("avg_daily_units"),
+                      F.round(forecast, 2).cast(DecimalType(20, 2)).alias("forecast_units"))
+
+
+def forecast_accuracy(fact_sales: DataFrame, held_out_days: int = 2) -> DataFrame:
+    """Error of :func:`demand_forecast` per store on the latest sale dates, which it does not learn from.
+
+    ``naive_mae`` is the error of the store's daily mean over the seven
+    calendar days before the first held-out day.
+    """
+    sales = fact_sales.dropna(subset=["store_id", "product_id", "sale_date"])
+    latest = sales.select("sale_date").distinct().orderBy(F.desc("sale_date")).limit(held_out_days)
+    days = sorted(r.sale_date for r in latest.collect()) or [dt.date(1970, 1, 1)]
+    before = sales.where(F.col("sale_date") < F.lit(days[0]))
+    forecast = demand_forecast(before, horizon_days=(days[-1] - days[0]).days + 1, first_date=days[0])
+
+    def units(value: str, date: str, found):
+        return F.coalesce(F.sum(F.when(found(F.col(date)), F.col(value))), F.lit(0))
+
+    def per_day(value: str, date: str):
+        return F.array(*(units(value, date, lambda c, d=d: c == F.lit(d)) for d in days))
+
+    week = (F.lit(days[0] - dt.timedelta(days=7)), F.lit(days[0] - dt.timedelta(days=1)))
+    actual = sales.groupBy("store_id").agg(
+        per_day("quantity_sold", "sale_date").cast("array<double>").alias("_actual"),
+        (units("quantity_sold", "sale_date", lambda c: c.between(*week)) / 7).alias("_naive"))
+    expected = forecast.groupBy("store_id").agg(
+        per_day("forecast_units", "forecast_date").cast("array<double>").alias("_forecast"))
+    none = F.array(*(F.lit(0.0) for _ in days))
+    both = actual.join(expected, "store_id", "left").withColumn("_forecast", F.coalesce("_forecast", none))
+
+    def total(values):
+        return F.aggregate(values, F.lit(0.0), lambda a, b: a + b)
+
+    error = F.zip_with("_forecast", "_actual", lambda f, a: F.abs(f - a))
+    naive_error = F.transform("_actual", lambda a: F.abs(F.col("_naive") - a))
+    return both.select("store_id", total("_actual").cast("long").alias("actual_units"),
+                       total("_forecast").alias("forecast_units"), (total(error) / len(days)).alias("mae"),
+                       (total(naive_error) / len(days)).alias("naive_mae"))
 
 
 def late_delivery_risk(fact_shipments: DataFrame, prior_weight: float = 20.0,
@@ -128,12 +173,3 @@ def late_delivery_risk(fact_shipments: DataFrame, prior_weight: float = 20.0,
                     "shipment_date", "expected_delivery_date",
                     F.coalesce(F.col("_ln"), F.lit(0)).cast("long").alias("lane_delivered"),
                     F.when(overdue, 1).otherwise(F.round(pl, 4)).cast(DecimalType(6, 4)).alias("late_risk"))
-
-
-def holdout_split(fact_sales: DataFrame, last_days: int = 2) -> tuple[DataFrame, DataFrame, dt.date | None]:
-    """Training rows and held-out rows (the last ``last_days`` sale dates) for forecast checks."""
-    last = fact_sales.agg(F.max("sale_date")).first()[0]
-    if last is None:
-        return fact_sales, fact_sales.limit(0), None
-    cut = last - dt.timedelta(days=last_days - 1)
-    return fact_sales.where(F.col("sale_date") < F.lit(cut)), fact_sales.where(F.col("sale_date") >= F.lit(cut)), cut

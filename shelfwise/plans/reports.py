@@ -172,17 +172,17 @@ def supplier_scorecard(dim_suppliers: DataFrame, dim_products: DataFrame, fact_s
 
 # -- inventory ----------------------------------------------------------------
 
-def _latest_snapshot_per_pair(fact_inventory: DataFrame) -> DataFrame:
-    """Each (warehouse, product)'s row with the latest date, then latest load, then lower quantity."""
+def latest_snapshot_per_pair(fact_inventory: DataFrame) -> DataFrame:
+    """Each (warehouse, product)'s row with the latest date, then latest load, lower quantity, higher threshold."""
     w = Window.partitionBy("warehouse_id", "product_id").orderBy(
         F.col("snapshot_date").desc_nulls_last(), F.col("loaded_at").desc_nulls_last(),
-        F.col("quantity_available").asc_nulls_last())
+        F.col("quantity_available").asc_nulls_last(), F.col("reorder_threshold").desc_nulls_last())
     return (fact_inventory.where(F.col("warehouse_id").isNotNull() & F.col("product_id").isNotNull())
             .withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r"))
 
 
 def reorder_alerts(fact_inventory: DataFrame) -> DataFrame:
-    latest = _latest_snapshot_per_pair(fact_inventory).where(F.col("is_low_stock"))
+    latest = latest_snapshot_per_pair(fact_inventory).where(F.col("is_low_stock"))
     return latest.select("warehouse_id", "product_id", "snapshot_date", "quantity_available",
                          "reorder_threshold",
                          (F.col("reorder_threshold") - F.col("quantity_available")).cast("int")
@@ -195,7 +195,7 @@ def inventory_days_of_cover(fact_inventory: DataFrame, fact_shipments: DataFrame
     end = start + dt.timedelta(days=days - 1)
     shipped = (fact_shipments.where(F.col("shipment_date").between(F.lit(start), F.lit(end)))
                .groupBy("warehouse_id", "product_id").agg(F.sum("quantity_shipped").alias("_units")))
-    latest = _latest_snapshot_per_pair(fact_inventory)
+    latest = latest_snapshot_per_pair(fact_inventory)
     j = latest.join(shipped, ["warehouse_id", "product_id"], "left")
     units = F.coalesce(F.col("_units"), F.lit(0)).cast(DecimalType(20, 0))
     daily = units / F.lit(days)
