@@ -15,16 +15,15 @@ from pyspark.sql.types import DecimalType
 
 from shelfwise.functions.typing import utc_instant
 from shelfwise.schemas import ENTITIES
-from shelfwise.sources.landing import land, landed_outputs, read_inputs, stamp
+from shelfwise.sources.landing import land, land_empty, landed_outputs, read_inputs, stamp
 from shelfwise.sources.bulk import read_landed
 from shelfwise.storage import TableStore
 
 
 def _per_input(df: DataFrame, price: str | None) -> DataFrame:
-    aggs = [F.count(F.lit(1)).alias("rows")]
-    if price:
-        aggs.append(F.sum(F.col(price).cast(DecimalType(20, 6))).alias("price_sum"))
-    return df.groupBy("source_file").agg(*aggs)
+    value = F.col(price) if price else F.lit(0)
+    return df.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows"),
+                                         F.sum(value.cast(DecimalType(20, 6))).alias("price_sum"))
 
 
 def reload_inputs(spark: SparkSession, keys: Sequence[str], bucket_root: str, landing_root: str,
@@ -39,9 +38,9 @@ def reload_inputs(spark: SparkSession, keys: Sequence[str], bucket_root: str, la
     csv_keys = [k for k in keys if k.endswith(".csv")]
     json_keys = [k for k in keys if k.endswith(".json")]
     incoming = stamp(read_inputs(spark, bucket_root, entity, csv_keys, json_keys), now)
-    # An input edited down to no records writes no output; the one it had before must not come back.
     filled = {r.source_file for r in incoming.select("source_file").distinct().collect()}
     land(incoming, landing_root, entity)
+    land_empty(spark, landing_root, entity, set(keys) - filled)
     outputs = landed_outputs(spark, landing_root, entity)
     fresh = (read_landed(spark, landing_root, entity, [outputs[k] for k in keys if k in filled])
              if filled else before.limit(0))
