@@ -182,8 +182,8 @@ def late_arrival_report(raw_sales: DataFrame, raw_inventory: DataFrame) -> DataF
         late(raw_inventory, try_iso_date(F.col("snapshot_date")), "raw_inventory"))
 
 
-def validate_raw_records(raw: Mapping[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
-    """Split raw rows into (quarantined rows with a reason, summary per input and reason).
+def validate_raw_records(raw: Mapping[str, DataFrame]) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Split raw rows into (quarantined rows with a reason, unchanged good rows per entity).
 
     Reasons: ``null_key`` (key NULL), ``bad_date`` (a present date text that
     does not parse) and ``null_stamp``. A row with two faults appears under
@@ -192,7 +192,7 @@ def validate_raw_records(raw: Mapping[str, DataFrame]) -> tuple[DataFrame, DataF
     date_cols = {"stores": [("store_open_date", True)], "inventory": [("snapshot_date", False)],
                  "shipments": [("shipment_date", False), ("expected_delivery_date", False),
                                ("actual_delivery_date", False)]}
-    quarantined = []
+    quarantined, good = [], {}
     for name, entity in ENTITIES.items():
         df = raw[name]
         null_key = F.lit(False)
@@ -212,10 +212,11 @@ def validate_raw_records(raw: Mapping[str, DataFrame]) -> tuple[DataFrame, DataF
                          F.to_json(F.struct(*entity.source_columns)).alias("record"),
                          "ingested_at"))
         quarantined.append(bad)
+        good[name] = df.where(F.size(reasons) == 0)
     q = quarantined[0]
     for f in quarantined[1:]:
         q = q.unionByName(f)
-    return q, summarize_quarantine(q)
+    return q, good
 
 
 def summarize_quarantine(quarantined: DataFrame) -> DataFrame:

@@ -3,8 +3,8 @@
 import datetime as dt
 from decimal import Decimal
 
-from shelfwise.plans import audits, estimates, supply
-from shelfwise.schemas import SALES, ENTITIES
+from shelfwise.plans import audits, checks, estimates, supply
+from shelfwise.schemas import ENTITIES, SALES
 
 
 def day(n):
@@ -100,3 +100,15 @@ def test_forecast_is_checked_on_days_it_did_not_see(spark):
     assert found["new"] == (0, 0.0, 0.0, 0.0)
     assert found["S"][:3] == (24, 20.0, 2.0) and abs(found["S"][3] - (12 - 50 / 7)) < 1e-9
     assert estimates.forecast_accuracy(sales(99)).where("store_id = 'S'").first().forecast_units == 20.0
+
+
+def test_bad_rows_are_quarantined_and_good_rows_stay_unchanged(spark):
+    raw = {e: spark.createDataFrame([], ENTITIES[e].raw_schema) for e in ENTITIES}
+    names = ENTITIES["stores"].raw_schema.fieldNames()
+    rows = [{"store_id": i, "store_open_date": d, "ingested_at": load(2), "source_file": "f"}
+            for i, d in [("S1", "5/3/2020"), ("S2", "2020-03-05"), (None, " 05/03/2020"), (None, None)]]
+    raw["stores"] = spark.createDataFrame([tuple(r.get(n) for n in names) for r in rows], ENTITIES["stores"].raw_schema)
+    bad, good = checks.validate_raw_records(raw)
+    assert {(r.reason, r.bad_rows) for r in checks.summarize_quarantine(bad).collect()} == {
+        ("null_key", 2), ("bad_date", 2)}
+    assert good["stores"].collect() == raw["stores"].where("store_id = 'S1'").collect()
