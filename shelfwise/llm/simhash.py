@@ -17,6 +17,7 @@ import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from shelfwise.llm.common import map_batches, ship_package, stored, values
 from shelfwise.llm.components import connected_components
@@ -191,10 +192,25 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "tex
 
 def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "text",
                          shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """``docs`` with one document of each group of near duplicates, the one with the smallest id.
+    """``docs`` with one row of each group of near duplicates, the one with the smallest id.
 
-    All columns stay. Rows that share an id are one document, of which one row stays.
+    All columns stay. A row without an id stays only if its whole group has
+    none. Ids need not be unique: different texts under one id all stay.
     """
-    groups = near_duplicates(docs, id_column, text, shingle_words, max_bits)
-    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(kept, docs[id_column] == kept["_kept"], "left_semi").dropDuplicates([id_column])
+    position = docs.columns.index(text)
+
+    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            prints = np.array([fingerprint(t, shingle_words) for t in values(batch.column(position))], np.uint64)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(prints.view(np.int64))],
+                                             [*batch.schema.names, "_print"])
+
+    # Stored with the documents, a row's key is the same whenever it is read.
+    rows = stored(docs.transform(map_batches, compute, StructType([*docs.schema, StructField("_print", LongType())]))
+                  .withColumn("_row", F.monotonically_increasing_id()), "fingerprinted-documents")
+    prints = stored(rows.select(F.col("_print").alias("print")).distinct(), "distinct-fingerprints")
+    groups = connected_components(near_links(prints, max_bits)).withColumnRenamed("node", "_print")
+    order = F.struct(F.col(id_column).isNull().alias("missing"), F.col(id_column).alias("id"), F.col("_row").alias("row"))
+    kept = (rows.select("_print", order.alias("order")).join(groups, "_print", "left")
+            .groupBy(F.coalesce("root", "_print").alias("root")).agg(F.min("order")["row"].alias("_row")))
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
