@@ -2,8 +2,9 @@
 
 Items become TF-IDF vectors, with document frequencies counted over the whole
 corpus, and a randomised singular value decomposition turns them into a latent
-space. Every stretch of every document is placed there; those whose cosine to
-an item is high are candidates. A candidate counts when most of the item's
+space, long items in parts. Every stretch of every document is placed there;
+those with a high cosine to a part, or that hold much of its weight whatever
+else they hold, are candidates. A candidate counts when most of the item's
 words occur in it in order (longest common subsequence), or when many do and
 the item's answer is there as well.
 """
@@ -14,6 +15,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from itertools import repeat
+from statistics import mode
 
 import numpy as np
 import pyarrow as pa
@@ -27,12 +29,15 @@ from shelfwise.llm.tokens import slices
 # Words per step; two steps make the window that is compared with the items.
 STEP_WORDS = 32
 MIN_COSINE = 0.3
+# Share of a part's own length in the latent space that also makes a candidate. Of two
+# neighbouring windows over a copy, one always holds half of it.
+MIN_HELD = 0.3
 # Share of an item's words, in order, that shows a copy, and that suffices beside the answer.
 COPY_SHARE = 0.8
 PARAPHRASE_SHARE = 0.55
 # Bytes of benchmark text searched for at a time, which bounds what is broadcast.
 BLOCK_BYTES = 2_000_000
-# Latent dimensions to begin with; they are doubled until each item keeps this share of its length.
+# Latent dimensions to begin with; they are doubled until each part keeps this share of its length.
 FIRST_RANK = 64
 KEPT_LENGTH = 0.9
 SEED = 7
@@ -66,7 +71,9 @@ class LatentIndex:
     columns: dict[str, int]  # word -> column
     idf: np.ndarray
     vectors: np.ndarray  # latent vector and squared weight of each word
-    targets: np.ndarray  # unit latent vectors of the items, one per column
+    targets: np.ndarray  # unit latent vectors of the items' parts, one per column
+    owners: list[int]  # item of each part
+    limits: np.ndarray  # projection on each part from which a window is a candidate
     longest: int  # words of the longest item
 
     def find(self, text: str | None) -> dict[int, tuple[float, float, int]]:
@@ -96,9 +103,11 @@ class LatentIndex:
             return
         steps[filled] = np.add.reduceat(self.vectors[at[known]], first, axis=0)
         steps[:-1] += steps[1:]
-        cosine = steps[:, :-1] @ self.targets / np.sqrt(np.maximum(steps[:, -1:], 1e-9))
+        held = steps[:, :-1] @ self.targets
+        cosine = held / np.sqrt(np.maximum(steps[:, -1:], 1e-9))
         near, last = set(), -1
-        for window, item in np.argwhere(cosine >= MIN_COSINE).tolist():
+        for window, part in np.argwhere((cosine >= MIN_COSINE) | (held >= self.limits)).tolist():
+            item = self.owners[part]
             start, end = window * STEP_WORDS, (window + 2) * STEP_WORDS
             if window != last:
                 near, last = set(at[max(0, start - self.longest):end + self.longest].tolist()), window
@@ -108,7 +117,7 @@ class LatentIndex:
                 continue
             share, first_word = self._check(self.items[item], words, at, start, end)
             if share:
-                yield item, share, min(1.0, float(cosine[window, item])), first_word
+                yield item, share, min(1.0, float(cosine[window, part])), first_word
 
     def _check(self, item: Item, words: list[str], at: np.ndarray, start: int, end: int) -> tuple[float, int]:
         """Share of the item's words found in order near a window, or 0 if that is not enough."""
@@ -118,18 +127,23 @@ class LatentIndex:
         begins = sorted(low + i - item.rare[c] for i, c in enumerate(at[low:end + n].tolist()) if c in item.rare)
         if not begins:
             return 0.0, 0
-        begin, room = begins[len(begins) // 2], max(3, n // 5)
-        near = words[max(0, begin - room):max(0, begin + n + room)]
-        share = common_words(item.words, near) / n
-        answered = len(item.answer & set(near)) >= 0.5 * len(item.answer)
-        return (share if share >= COPY_SHARE or share >= PARAPHRASE_SHARE and answered else 0.0), max(0, begin)
-
-
-def _weights(item: Item, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """An item's columns and TF-IDF weights, scaled to length 1."""
-    at, n = np.unique(item.columns, return_counts=True)
+        room = max(3, n // 5)
+        # Edits shift single words, so the middle is tried first; common words elsewhere can move it off a copy.
+        for begin in dict.fromkeys((begins[len(begins) // 2], mode(begins))):
+            near = words[max(0, begin - room):max(0, begin + n + room)]
+            share = common_words(item.words, near) / n
+            answered = len(item.answer & set(near)) >= 0.5 * len(item.answer)
+            if share >= COPY_SHARE or share >= PARAPHRASE_SHARE and answered:
+                return share, max(0, begin)
+        return 0.0, 0
+
+
+def _weights(columns: np.ndarray, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+    """The distinct columns of some words, their TF-IDF weights scaled to length 1, and the length before."""
+    at, n = np.unique(columns, return_counts=True)
     weights = n * idf[at]
-    return at, weights / np.linalg.norm(weights)
+    length = float(np.linalg.norm(weights))
+    return at, weights / length, length
 
 
 def _gram_product(rows: DataFrame, matrix: np.ndarray) -> np.ndarray:
@@ -205,14 +219,16 @@ def build_indexes(docs: DataFrame, benchmark: DataFrame, item_id: str = "item_id
             item.columns = [columns[w] for w in item.words]
             usual = np.median(idf[sorted(set(item.columns))])
             item.rare = {c: i for i, c in enumerate(item.columns) if idf[c] >= usual}
-        weighted = [_weights(i, idf) for i in chosen]
+        parts = [(owner, part) for owner, i in enumerate(chosen)
+                 for part in np.array_split(i.columns, -(-len(i.columns) // (2 * STEP_WORDS)))]
+        weighted = [_weights(part, idf) for _, part in parts]
         spark = docs.sparkSession
-        table = spark.createDataFrame([(c.tolist(), w.tolist()) for c, w in weighted],
+        table = spark.createDataFrame([(c.tolist(), w.tolist()) for c, w, _ in weighted],
                                       "columns array<int>, weights array<double>").repartition(8)
         rank = FIRST_RANK
         while True:
             basis = latent_basis(table, len(columns), rank)
-            targets = np.array([w @ basis[c] for c, w in weighted])
+            targets = np.array([w @ basis[c] for c, w, _ in weighted])
             kept = np.linalg.norm(targets, axis=1)
             if kept.min() >= KEPT_LENGTH or rank >= len(columns):
                 break
@@ -220,6 +236,8 @@ def build_indexes(docs: DataFrame, benchmark: DataFrame, item_id: str = "item_id
         vectors = np.hstack([basis * idf[:, None], idf[:, None] ** 2]).astype(np.float32)
         indexes.append(LatentIndex(chosen, columns, idf, vectors,
                                    (targets / np.maximum(kept, 1e-9)[:, None]).T.astype(np.float32),
+                                   [owner for owner, _ in parts],
+                                   (MIN_HELD * kept * [length for *_, length in weighted]).astype(np.float32),
                                    max(len(i.words) for i in chosen)))
     return indexes
 
