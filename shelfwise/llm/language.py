@@ -140,14 +140,19 @@ def identify(docs: DataFrame, id_column: str = "doc_id", text: str = "text", lan
 
 def drop_unidentified(docs: DataFrame, id_column: str = "doc_id", text: str = "text",
                       language: str = "lang") -> DataFrame:
-    """``docs`` without the documents for which :func:`identify` finds no language; all columns stay."""
+    """``docs`` without the documents that have no language: null texts and those without a letter.
+
+    All columns stay. Texts with letters stay even when nothing is labelled
+    from which :func:`identify` could learn.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(
         learn_profiles(docs.where(~held_out(id_column)), id_column, text, language))
     position = docs.columns.index(text)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            known = [shared.value.predict(t)[0] != UNKNOWN for t in values(batch.column(position))]
+            known = [shared.value.predict(t)[0] != UNKNOWN or any(map(str.isalpha, t or ""))
+                     for t in values(batch.column(position))]
             yield batch.filter(pa.array(known, pa.bool_()))
 
     return docs.transform(map_batches, keep, docs.schema)
