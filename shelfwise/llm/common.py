@@ -7,6 +7,7 @@ import tempfile
 import zipfile
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -28,9 +29,12 @@ def stored(df: DataFrame, label: str) -> DataFrame:
 
 @lru_cache(maxsize=None)
 def _ship(application: str) -> None:
+    # Sources, not compiled files: the package's own folder may be read-only.
     path = os.path.join(tempfile.mkdtemp(prefix="shelfwise-"), "shelfwise.zip")
-    with zipfile.PyZipFile(path, "w") as archive:
-        archive.writepy(os.path.dirname(shelfwise.__file__))
+    package = Path(shelfwise.__file__).parent
+    with zipfile.ZipFile(path, "w", strict_timestamps=False) as archive:
+        for source in sorted(package.rglob("*.py")):
+            archive.write(source, source.relative_to(package.parent))
     SparkSession.active().sparkContext.addPyFile(path)
 
 

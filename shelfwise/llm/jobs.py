@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shelfwise.llm import (
-    decontamination, language, packing, passages, personal_data, sharding, simhash, token_counts, token_files,
-    vector_search,
+    byte_pairs, decontamination, language, packing, passages, personal_data, resampling, sharding, simhash,
+    source_audit, token_counts, token_files, vector_search,
 )
 from shelfwise.llm.tokens import tokenizer_json
 from shelfwise.session import new_workspace
@@ -79,3 +79,22 @@ def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bytes and tokens of every document."""
     return token_counts.count_tokens(_documents(spark, tables_dir), tokenizer_json())
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language differ, and the ten terms that set each one most apart."""
+    return source_audit.audit_sources(_documents(spark, tables_dir))
+
+
+def byte_pair_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens of every document, with digests of their ids and of the text decoded from them."""
+    ranks = byte_pairs.read_ranks()
+    decoded = byte_pairs.decode(byte_pairs.encode(_documents(spark, tables_dir), ranks), ranks)
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def resampled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn to be like the benchmark's texts; all are returned with their scores."""
+    return resampling.resample(_documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
