@@ -29,7 +29,7 @@ SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 # Texts are split in groups of about this many characters, so that one matrix serves many texts.
 GROUP_CHARS = 1 << 20
 # Encoded pieces that a worker keeps, and the longest of them in characters.
-CACHE_PIECES = 300_000
+CACHE_PIECES = 500_000
 CACHE_PIECE_CHARS = 64
 # Longer pieces are merged one by one, since a matrix needs time that grows with the square of its width.
 MATRIX_BYTES = 256
@@ -90,7 +90,7 @@ class Vocabulary:
             open_, keys, place = open_[go_on], keys[go_on], (place[go_on] + 1) % len(table)
         return ranks
 
-    def _merge_rows(self, pieces: list[bytes]) -> list[np.ndarray]:
+    def _merge_rows(self, pieces: list[bytes]) -> list[bytes]:
         """Ids of pieces of similar length, all merged side by side."""
         width = max(map(len, pieces))
         raw = np.frombuffer(b"".join(p.ljust(width, b"\0") for p in pieces), np.uint8).reshape(-1, width)
@@ -101,8 +101,11 @@ class Vocabulary:
             at = ranks.argmin(1) if ranks.shape[1] else np.zeros(len(rows), np.int64)
             lowest = ranks[np.arange(len(rows)), at] if ranks.shape[1] else np.full(len(rows), _NO_RANK)
             merging = lowest < _NO_RANK
-            for row, done in zip(rows[~merging], ids[~merging]):
-                result[row] = done[done >= 0]
+            done = ids[~merging]
+            raw, ends = done[done >= 0].astype("<i4", copy=False).tobytes(), 4 * np.cumsum((done >= 0).sum(1))
+            start = 0
+            for row, end in zip(rows[~merging].tolist(), ends.tolist()):
+                result[row], start = raw[start:end], end
             rows, ids, ranks, at, lowest = (x[merging] for x in (rows, ids, ranks, at, lowest))
             every, n = np.arange(len(rows)), ids.shape[1]
             ids[every, at] = lowest
@@ -115,7 +118,7 @@ class Vocabulary:
                 ranks[near, left] = self.pair_ranks(ids[near, left], ids[near, left + 1])
         return result
 
-    def _merge_long(self, piece: bytes) -> np.ndarray:
+    def _merge_long(self, piece: bytes) -> bytes:
         """Ids of one long piece by the same rule, with the pairs waiting in a heap."""
         ids = self.bytes[np.frombuffer(piece, np.uint8)]
         ranks = self.pair_ranks(ids[:-1], ids[1:]).tolist() + [_NO_RANK]
@@ -142,18 +145,21 @@ class Vocabulary:
             joined(i)
             if before[i] >= 0:
                 joined(before[i])
-        return np.array([i for i in ids if i >= 0], np.int32)
+        return np.array([i for i in ids if i >= 0], "<i4").tobytes()
 
     @cached_property
     def _token_of(self) -> dict[int, bytes]:
         return {i: token for token, i in self.ids.items()}
 
-    def encode_pieces(self, pieces: Iterable[bytes]) -> dict[bytes, np.ndarray]:
-        """Ids of every piece: its own id if the vocabulary holds it, else what its bytes merge to."""
+    def encode_pieces(self, pieces: Iterable[bytes]) -> dict[bytes, bytes]:
+        """Ids of every piece: its own id if the vocabulary holds it, else what its bytes merge to.
+
+        Ids are little-endian 32-bit integers.
+        """
         found, by_width = {}, {}
         for piece in pieces:
             if piece in self.ids:
-                found[piece] = np.array([self.ids[piece]], np.int32)
+                found[piece] = self.ids[piece].to_bytes(4, "little")
             elif len(piece) > MATRIX_BYTES:
                 found[piece] = self._merge_long(piece)
             else:
@@ -166,7 +172,7 @@ class Vocabulary:
         """Ids of split texts as little-endian 32-bit integers."""
         new = {piece: piece.encode() for piece in set().union(*split).difference(self.cache)}
         encoded = self.encode_pieces(new.values())
-        self.cache |= ((piece, encoded[raw].astype("<i4", copy=False).tobytes()) for piece, raw in new.items())
+        self.cache |= zip(new, map(encoded.__getitem__, new.values()))
         joined = [b"".join(map(self.cache.__getitem__, pieces)) for pieces in split]
         room = CACHE_PIECES - (len(self.cache) - len(new))
         for i, piece in enumerate(new):

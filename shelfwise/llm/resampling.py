@@ -32,7 +32,7 @@ CACHE_WORD_CHARS = 64
 
 
 class _Checksums(dict):
-    """CRC-32 of words in UTF-8, filled on demand."""
+    """CRC-32 of word runs in UTF-8, filled on demand."""
 
     def __missing__(self, word: str) -> int:
         checksum = crc32(word.encode())
@@ -56,24 +56,27 @@ def _parts(text: str) -> Iterator[str]:
 def _hash_runs(longest: int, buckets: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Number of words and the buckets of all word runs, repeats included, of every text."""
-        split, checksums = Split(Regex(NO_WORD), "removed"), _Checksums()
+        split, between, checksums = Split(Regex(NO_WORD), "removed"), re.compile(NO_WORD), _Checksums()
 
         def hashed(text: bytes | None) -> tuple[int, np.ndarray]:
+            words, tail, carried, sums = 0, "", 0, []
             # Lower-casing bytes changes ASCII letters only.
-            words, found, before = 0, [], []
             for part in _parts((text or b"").lower().decode()):
-                spans = before + [(*span, part[span[0]:span[1]]) for _, span in split.pre_tokenize_str(part)]
-                words += len(spans) - len(before)
-                sums = [checksums[word] for *_, word in spans]
-                found.append(np.array(sums[len(before):], np.uint32))
+                part = tail + part
+                found = split.pre_tokenize_str(part)
+                words += len(found) - carried
+                sums += [checksums[word] for word, _ in found[carried:]]
+                spans = [span for _, span in found] if longest > 1 else []
                 for length in range(2, longest + 1):
-                    # A run's checksum goes on from that of the run one word shorter.
-                    sums = [crc32(b" " + spans[i + length - 1][2].encode(), s)
-                            for i, s in enumerate(sums[:len(spans) - length + 1])]
-                    # Runs that end before this part were counted with the part before it.
-                    found.append(np.array(sums[max(len(before) - length + 1, 0):], np.uint32))
-                before = spans[len(spans) - longest + 1:] if longest > 1 else []
-            return words, np.concatenate(found) % buckets
+                    # A run reaches from its first word's start to its last word's end.
+                    first = max(carried - length + 1, 0)
+                    sums += [checksums[between.sub(" ", part[start:end])]
+                             for (start, _), (_, end) in zip(spans[first:], spans[first + length - 1:])]
+                if spans:
+                    # Runs may begin with the last words of this part and end in the next one.
+                    carried = min(longest - 1, len(spans))
+                    tail = part[spans[-carried][0]:spans[-1][1]] + " "
+            return words, np.array(sums, np.uint32) % buckets
 
         for batch in batches:
             words, runs = zip(*map(hashed, values(batch.column(1))))

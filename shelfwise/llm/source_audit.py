@@ -185,18 +185,20 @@ def audit_sources(docs: DataFrame, min_documents: int = 10, top_terms: int = 10,
     """
     named = docs.select(*(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(n)
                           for c, n in ((lang, "lang"), (source, "source"), (text, "text"))))
-    counts = stored(
+    word = Window.partitionBy("lang", "term")
+    # All counts of a term meet in one task, one row per source; its first source stands for the term itself.
+    cells = stored(
         named.withColumn("text", F.col("text").cast("binary"))
         .transform(map_batches, _count, "lang string, source string, term binary, uses long, documents long")
-        .groupBy("lang", "source", F.col("term").cast("string").alias("term"))
-        .agg(F.sum("uses").alias("uses"), F.sum("documents").alias("documents")), "term-counts")
-    kept = (counts.groupBy("lang", "term")
-            .agg(F.sum("uses").alias("lang_uses"), F.sum("documents").alias("documents"))
-            .where(F.col("documents") >= min_documents).drop("documents"))
-    cells = stored(counts.drop("documents").join(kept, ["lang", "term"]), "kept-terms")
-
-    words = cells.groupBy("lang", "term").agg(F.first("lang_uses").alias("n"))
-    sizes = words.groupBy("lang").agg(F.count(F.lit(1)).alias("terms"), F.sum("n").alias("lang_total"))
+        .withColumn("term", F.col("term").cast("string")).repartition("lang", "term")
+        .groupBy("lang", "source", "term").agg(F.sum("uses").alias("uses"), F.sum("documents").alias("documents"))
+        .select("lang", "source", "term", "uses", F.sum("uses").over(word).alias("lang_uses"),
+                F.sum("documents").over(word).alias("documents"),
+                (F.col("source") == F.min("source").over(word)).alias("first"))
+        .where(F.col("documents") >= min_documents).drop("documents"), "term-counts")
+
+    words = cells.where("first")
+    sizes = words.groupBy("lang").agg(F.count(F.lit(1)).alias("terms"), F.sum("lang_uses").alias("lang_total"))
     groups = named.select("lang", "source").distinct()
     groups = stored(
         groups.join(cells.groupBy("lang", "source").agg(F.sum("uses").alias("total")), ["lang", "source"], "left")
