@@ -29,7 +29,7 @@ SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 # Texts are split in groups of about this many characters, so that one matrix serves many texts.
 GROUP_CHARS = 1 << 20
 # Encoded pieces that a worker keeps, and the longest of them in characters.
-CACHE_PIECES = 500_000
+CACHE_PIECES = 350_000
 CACHE_PIECE_CHARS = 64
 # Longer pieces are merged one by one, since a matrix needs time that grows with the square of its width.
 MATRIX_BYTES = 256
