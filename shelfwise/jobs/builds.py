@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from shelfwise.functions.typing import ntz_literal, utc_instant
+from shelfwise.functions.typing import utc_instant
 from shelfwise.jobs.common import build_stored, new_store
 from shelfwise.operators.layout import cluster_by
 from shelfwise.plans import builds
-from shelfwise.plans.marts import FACT_CLUSTER_KEYS, fact_sales as fact_sales_model
+from shelfwise.plans.marts import FACT_CLUSTER_KEYS
 from shelfwise.plans.models import MODEL_ORDER, STAGING_ORDER, model_frames
-from shelfwise.plans.staging import stg_sales as stg_sales_model
-from shelfwise.sources.raw import read_all_raw, read_raw
+from shelfwise.plans.reports import daily_kpis
+from shelfwise.sources.raw import read_all_raw
+from shelfwise.storage import TableStore
 
 # The load-time cut between the first and second run of the two-run jobs.
 DEFAULT_CUT = dt.datetime(2026, 3, 14)
@@ -38,47 +41,62 @@ def _before(raw: dict[str, DataFrame], cut: dt.datetime) -> dict[str, DataFrame]
     return {k: v.where(F.col("ingested_at") < utc_instant(cut)) for k, v in raw.items()}
 
 
+def _two_runs(spark: SparkSession, tables_dir: str, models: Sequence[str], cut: dt.datetime) -> TableStore:
+    """``models`` built from the loads before ``cut``, then brought up to date with all loads."""
+    raw = read_all_raw(spark, tables_dir)
+    store = new_store(spark, "two-runs")
+    builds.build_all(store, _before(raw, cut), models)
+    builds.build_all(store, raw, models)
+    return store
+
+
 def incremental_refresh(spark: SparkSession, tables_dir: str, cut: dt.datetime = DEFAULT_CUT) -> DataFrame:
     """Run 1 on the loads before ``cut``, run 2 on all loads; sizes after run 2."""
-    raw = read_all_raw(spark, tables_dir)
-    store = new_store(spark, "incremental")
-    builds.build_all(store, _before(raw, cut))
-    builds.build_all(store, raw)
-    return builds.row_counts(store)
+    return builds.row_counts(_two_runs(spark, tables_dir, MODEL_ORDER, cut))
 
 
 def upsert_sales_corrections(spark: SparkSession, tables_dir: str, cut: dt.datetime = DEFAULT_CUT) -> DataFrame:
-    """Two runs of stg_sales and a sales fact stored by sale_date; the fact after run 2."""
-    raw = {"sales": read_raw(spark, tables_dir, "sales")}
-    store = new_store(spark, "sales-upsert")
-    first = _before(raw, cut)
-    store.write(stg_sales_model(first["sales"]), "staging", "stg_sales")
-    store.write(fact_sales_model(store.read("staging", "stg_sales")), "marts", "fact_sales",
-                partition_by=["sale_date"])
-    builds.build_model(store, raw, "stg_sales")
-    mark = store.high_water_mark("marts", "fact_sales", "loaded_at")
-    stg = store.read("staging", "stg_sales")
-    delta = fact_sales_model(stg if mark is None else stg.where(F.col("ingested_at") > ntz_literal(mark)))
-    if not delta.isEmpty():
-        builds.upsert_date_partitions(store, delta, "marts", "fact_sales", ["transaction_id"], "sale_date")
-    return store.read("marts", "fact_sales")
+    """The sales fact after corrected and new sales were applied to it."""
+    return _two_runs(spark, tables_dir, ["stg_sales", "fact_sales"], cut).read("marts", "fact_sales")
 
 
 def upsert_inventory_snapshots(spark: SparkSession, tables_dir: str, cut: dt.datetime = DEFAULT_CUT) -> DataFrame:
-    raw = {"inventory": read_raw(spark, tables_dir, "inventory")}
-    store = new_store(spark, "inventory-upsert")
-    models = ["stg_inventory", "fact_inventory"]
-    builds.build_all(store, _before(raw, cut), models)
-    builds.build_all(store, raw, models)
-    return store.read("marts", "fact_inventory")
+    """The inventory fact after late and corrected snapshots were applied to it."""
+    return _two_runs(spark, tables_dir, ["stg_inventory", "fact_inventory"], cut).read("marts", "fact_inventory")
+
+
+def refresh_fact_partitions(spark: SparkSession, tables_dir: str, cut: dt.datetime = dt.datetime(2026, 3, 17)
+                            ) -> DataFrame:
+    """Rows per business date of every fact after its second run, and whether that run touched the date."""
+    raw = read_all_raw(spark, tables_dir)
+    store = new_store(spark, "fact-dates")
+    builds.build_all(store, _before(raw, cut))
+    builds.build_all(store, raw, [m for m in MODEL_ORDER if m not in FACT_CLUSTER_KEYS])
+    reports = []
+    for fact, (day, *_) in FACT_CLUSTER_KEYS.items():
+        dates = [(d,) for d in builds.refresh_fact(store, fact)]
+        touched = spark.createDataFrame(dates, "business_date date").withColumn("touched", F.lit(True))
+        rows = store.read("marts", fact).groupBy(F.col(day).alias("day")).agg(F.count(F.lit(1)).alias("rows"))
+        reports.append(
+            rows.join(touched, F.col("day").eqNullSafe(F.col("business_date")), "full")
+            .select(F.lit(fact).alias("fact"), F.coalesce("day", "business_date").alias("business_date"),
+                    F.coalesce("rows", F.lit(0)).cast("long").alias("row_count"),
+                    F.coalesce("touched", F.lit(False)).alias("touched")))
+    return reduce(DataFrame.unionByName, reports)
+
+
+def dashboard_daily_kpis(spark: SparkSession, tables_dir: str, cut: dt.datetime = DEFAULT_CUT) -> DataFrame:
+    """Daily key figures from the stored facts, themselves stored as ``marts.daily_kpis``."""
+    store = _two_runs(spark, tables_dir, MODEL_ORDER, cut)
+    store.write(daily_kpis(*(spark.table(f"marts.{fact}") for fact in FACT_CLUSTER_KEYS)), "marts", "daily_kpis")
+    return store.read("marts", "daily_kpis")
 
 
 def replay_incremental_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replay every load in stamp order through the incremental models.
 
     Run i sees all raw rows stamped up to the i-th distinct stamp and applies
-    every model's cursor; a model whose delta is empty keeps its version.
-    Facts are clustered once, after the last run.
+    every model's cursor; a model whose delta is empty keeps its table.
     """
     raw = read_all_raw(spark, tables_dir)
     # One value per load: bounded by the number of loads, not by data.
@@ -89,12 +107,10 @@ def replay_incremental_batches(spark: SparkSession, tables_dir: str) -> DataFram
     for i, stamp in enumerate(stamps):
         upto = {k: v.where(F.col("ingested_at") <= F.lit(stamp)) for k, v in raw.items()}
         if i == 0:
-            builds.build_all(store, upto, cluster_facts=False)
+            builds.build_all(store, upto)
             continue
-        for m, did in builds.build_all(store, upto, cluster_facts=False).items():
+        for m, did in builds.build_all(store, upto).items():
             changed[m] += int(did)
-    for fact, keys in FACT_CLUSTER_KEYS.items():
-        store.write(store.read("marts", fact), "marts", fact, prepare=lambda d, k=keys: cluster_by(d, k))
     runs = spark.createDataFrame([(m, c) for m, c in changed.items()], "model string, changed_runs int")
     return builds.row_counts(store).join(runs, "model").select("model", "row_count", "changed_runs")
 
@@ -105,9 +121,8 @@ def cluster_fact_layout(spark: SparkSession, tables_dir: str, rows_per_file: int
     store = new_store(spark, "layout")
     rows = []
     for fact, keys in FACT_CLUSTER_KEYS.items():
-        store.write(facts[fact], "marts", fact,
-                    prepare=lambda d, k=keys: cluster_by(d, k, rows_per_file=rows_per_file))
-        rows.append((fact, len(store.data_files("marts", fact))))
+        store.write(cluster_by(facts[fact], keys, rows_per_file=rows_per_file), "marts", fact)
+        rows.append((fact, len(store.read("marts", fact).inputFiles())))
     files = spark.createDataFrame(rows, "fact string, files long")
     counts = None
     for fact in FACT_CLUSTER_KEYS:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.plans.builds import DEFAULT_ROWS_PER_FILE, build_all
+from shelfwise.plans.builds import build_all
 from shelfwise.plans.models import MODEL_ORDER, model_frames
 from shelfwise.session import new_workspace
 from shelfwise.sources.raw import read_all_raw
@@ -40,10 +40,8 @@ def with_dependencies(targets) -> list[str]:
     return [m for m in MODEL_ORDER if m in wanted]
 
 
-def build_stored(spark: SparkSession, tables_dir: str, targets=MODEL_ORDER, label: str = "build",
-                 rows_per_file: int = DEFAULT_ROWS_PER_FILE) -> TableStore:
+def build_stored(spark: SparkSession, tables_dir: str, targets=MODEL_ORDER, label: str = "build") -> TableStore:
     """Full build of ``targets`` (and what they read) into a fresh store."""
     store = new_store(spark, label)
-    build_all(store, read_all_raw(spark, tables_dir), with_dependencies(targets),
-              incremental=False, rows_per_file=rows_per_file)
+    build_all(store, read_all_raw(spark, tables_dir), with_dependencies(targets), incremental=False)
     return store

@@ -5,31 +5,27 @@ newer than the largest stamp already in the model's own table (everything
 when the table is missing or empty), transform them, then replace the target
 rows whose key occurs in that delta with the delta rows. NULL keys never
 match, so NULL-key rows accumulate. A model whose delta is empty keeps its
-current version untouched. Each model writes a new table version that is
-published atomically, so a failed run leaves the previous table readable.
+table untouched.
+
+Facts are stored by business date. A refresh writes only the dates that it
+changes; the files of all other dates stay.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, functions as F
 
 from shelfwise.functions.typing import ntz_literal, utc_instant
-from shelfwise.operators.layout import cluster_by
 from shelfwise.plans import marts, staging
 from shelfwise.plans.models import LAYER, MODEL_KEYS, MODEL_ORDER, STAMP_COLUMN
 from shelfwise.storage import TableStore
 
-DEFAULT_ROWS_PER_FILE = 1_000_000
-
-
-def _writer_prep(model: str, store: TableStore, rows_per_file: int):
-    keys = marts.FACT_CLUSTER_KEYS.get(model)
-    if not keys:
-        return None
-    return lambda df: cluster_by(df, keys, rows_per_file=rows_per_file)
+# Table property of a fact: the newest load that it holds completely.
+LOADED_UNTIL = "shelfwise.loaded_until"
 
 
 def _transform(model: str, store: TableStore, inputs: Mapping[str, DataFrame]) -> DataFrame:
@@ -74,18 +70,65 @@ def upsert(target: DataFrame, delta: DataFrame, key: Iterable[str]) -> DataFrame
     return target.join(delta.select(*key).distinct(), key, "left_anti").unionByName(delta)
 
 
-def build_model(store: TableStore, raw: Mapping[str, DataFrame], model: str,
-                incremental: bool = True, rows_per_file: int = DEFAULT_ROWS_PER_FILE,
-                cluster_facts: bool = True) -> bool:
-    """Build or refresh one model; returns whether a new version was published."""
-    layer = LAYER[model]
-    prep = _writer_prep(model, store, rows_per_file) if cluster_facts else None
-    inputs = _input_for(model, store, raw)
-    exists = store.exists(layer, model)
-    if not incremental or not exists:
-        store.write(_transform(model, store, inputs), layer, model, prepare=prep)
+def _by_date(fact: str, df: DataFrame) -> DataFrame:
+    """``df`` in order of the fact's sort keys, date first; a date with many rows is split over several tasks."""
+    keys = marts.FACT_CLUSTER_KEYS[fact]
+    return df.repartitionByRange(*keys, F.xxhash64(*df.columns)).sortWithinPartitions(*keys)
+
+
+def _write_fact(store: TableStore, fact: str, rows: DataFrame) -> None:
+    store.write(_by_date(fact, rows), "marts", fact, partition_by=[marts.FACT_CLUSTER_KEYS[fact][0]])
+    _note_loaded(store, fact, store.high_water_mark("marts", fact, STAMP_COLUMN[fact]))
+
+
+def _note_loaded(store: TableStore, fact: str, stamp: datetime | None) -> None:
+    if stamp is not None:
+        store.set_property("marts", fact, LOADED_UNTIL, stamp.isoformat())
+
+
+def refresh_fact(store: TableStore, fact: str) -> list[date | None]:
+    """Apply newly staged rows to a stored fact and return the business dates that this changed.
+
+    A date changes when it gains a row or when one of its rows is replaced, so
+    a row that moves to another date changes both. The fact's mark moves on
+    only after all dates are in place. If a run stops before that, the next one
+    starts from the same mark, leaves out what the stopped run had added, and
+    ends with the same rows.
+    """
+    noted = store.properties("marts", fact).get(LOADED_UNTIL) if store.exists("marts", fact) else None
+    if noted is None:
+        _write_fact(store, fact, _transform(fact, store, _input_for(fact, store, {})))
+        return _dates(store.read("marts", fact), fact)
+    mark = datetime.fromisoformat(noted)
+    delta = _transform(fact, store, _newer_than(_input_for(fact, store, {}), fact, mark)).checkpoint(eager=True)
+    stored, stamp, key = store.read("marts", fact), F.col(STAMP_COLUMN[fact]), list(MODEL_KEYS[fact])
+    unfinished = stored.where(stamp > ntz_literal(mark))
+    replaced = stored.join(delta.select(*key).distinct(), key, "left_semi")
+    day = marts.FACT_CLUSTER_KEYS[fact][0]
+    touched = _dates(delta.select(day).union(replaced.select(day)).union(unfinished.select(day)), fact)
+    if touched:
+        known = F.col(day).isin([d for d in touched if d is not None])
+        complete = stored.where((stamp <= ntz_literal(mark)) | stamp.isNull())
+        rows = upsert(complete.where(known | F.col(day).isNull() if None in touched else known), delta, key)
+        store.replace_partitions(_by_date(fact, rows), "marts", fact, day, touched)
+        _note_loaded(store, fact, delta.agg(F.max(stamp)).first()[0])
+    return touched
+
+
+def _dates(rows: DataFrame, fact: str) -> list[date | None]:
+    """The business dates in ``rows``: as many values as there are days, whatever the number of rows."""
+    return [r[0] for r in rows.select(marts.FACT_CLUSTER_KEYS[fact][0]).distinct().collect()]
+
+
+def build_model(store: TableStore, raw: Mapping[str, DataFrame], model: str, incremental: bool = True) -> bool:
+    """Build or refresh one model; returns whether its table changed."""
+    layer, inputs = LAYER[model], _input_for(model, store, raw)
+    if model in marts.FACT_CLUSTER_KEYS:
+        if incremental:
+            return bool(refresh_fact(store, model))
+        _write_fact(store, model, _transform(model, store, inputs))
         return True
-    mark = store.high_water_mark(layer, model, STAMP_COLUMN[model])
+    mark = store.high_water_mark(layer, model, STAMP_COLUMN[model]) if incremental else None
     delta = _transform(model, store, _newer_than(inputs, model, mark))
     if mark is not None:
         # Persist the delta once in the shared checkpoint folder: it is tested
@@ -93,16 +136,13 @@ def build_model(store: TableStore, raw: Mapping[str, DataFrame], model: str,
         delta = delta.checkpoint(eager=True)
         if delta.isEmpty():
             return False
-        new = upsert(store.read(layer, model), delta, MODEL_KEYS[model])
-    else:
-        new = delta
-    store.write(new, layer, model, prepare=prep)
+        delta = upsert(store.read(layer, model), delta, MODEL_KEYS[model])
+    store.write(delta, layer, model)
     return True
 
 
 def build_all(store: TableStore, raw: Mapping[str, DataFrame], models: Iterable[str] = MODEL_ORDER,
-              incremental: bool = True, rows_per_file: int = DEFAULT_ROWS_PER_FILE,
-              cluster_facts: bool = True) -> dict[str, bool]:
+              incremental: bool = True) -> dict[str, bool]:
     """Run the models in dependency order (staging, dimensions, facts).
 
     ``incremental=False`` is the full refresh: every model is rebuilt from
@@ -113,33 +153,10 @@ def build_all(store: TableStore, raw: Mapping[str, DataFrame], models: Iterable[
         # Models of one layer do not read each other, so their jobs share the cluster.
         names = [m for m in models if m.startswith(layer)]
         with ThreadPoolExecutor(max_workers=len(names) or 1) as pool:
-            changed |= zip(names, pool.map(
-                lambda m: build_model(store, raw, m, incremental, rows_per_file, cluster_facts), names))
+            changed |= zip(names, pool.map(lambda m: build_model(store, raw, m, incremental), names))
     return {m: changed[m] for m in models}
 
 
-def upsert_date_partitions(store: TableStore, delta: DataFrame, layer: str, model: str,
-                           key: Iterable[str], date_column: str) -> int:
-    """Apply ``delta`` to a table stored by ``date_column``, rewriting only touched dates.
-
-    Touched dates are those of the delta rows and those the replaced rows
-    leave, so a row corrected to another date disappears from its old date;
-    a date left without rows is dropped from the new version.
-    """
-    key = list(key)
-    target = store.read(layer, model)
-    delta = delta.checkpoint(eager=True)
-    delta_keys = delta.select(*key).distinct()
-    leaving = target.join(delta_keys, key, "left_semi").select(date_column)
-    # One value per calendar date touched: a small, bounded set.
-    affected = [r[0] for r in delta.select(date_column).union(leaving).distinct().collect()]
-    in_affected = F.col(date_column).isin([d for d in affected if d is not None])
-    if None in affected:
-        in_affected = in_affected | F.col(date_column).isNull()
-    content = upsert(target.where(in_affected), delta, key)
-    return store.replace_partitions(content, layer, model, date_column, affected)
-
-
 def row_counts(store: TableStore, models: Iterable[str] = MODEL_ORDER) -> DataFrame:
     """One row per stored model with its row count, computed by Spark from the stored tables."""
     frames = [store.read(LAYER[m], m).agg(F.count(F.lit(1)).alias("row_count"))

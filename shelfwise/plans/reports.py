@@ -10,6 +10,7 @@ Rates are half-up rounded to four places and NULL for a zero denominator.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window, functions as F
 from pyspark.sql.types import DecimalType
@@ -40,6 +41,31 @@ def _delivery_aggs():
             F.sum(delay).alias("_delay_sum")]
 
 
+def daily_kpis(fact_sales: DataFrame, fact_inventory: DataFrame, fact_shipments: DataFrame) -> DataFrame:
+    """Key figures of every day with a sale, a stock snapshot, a dispatch or a delivery.
+
+    Each fact is summed up by itself first, so no row counts more than once
+    per date column.
+    """
+    def per_day(fact: DataFrame, date: str, *measures) -> DataFrame:
+        return fact.where(F.col(date).isNotNull()).groupBy(F.col(date).alias("day")).agg(*measures)
+
+    parts = [
+        per_day(fact_sales, "sale_date", _count().alias("transactions"), F.sum("quantity_sold").alias("units"),
+                F.sum("sale_amount").alias("revenue")),
+        per_day(fact_inventory, "snapshot_date", _count().alias("snapshots"),
+                F.count_if(F.col("quantity_available") <= 0).alias("stockouts")),
+        per_day(fact_shipments, "shipment_date", _count().alias("dispatched")),
+        per_day(fact_shipments, "actual_delivery_date", _count().alias("delivered"),
+                F.count_if(F.col("is_late_delivery")).alias("late"))]
+    days = reduce(lambda a, b: a.join(b, "day", "full"), parts)
+    return days.select(
+        "day", _zero_if_null("transactions").alias("transactions"), _zero_if_null("units").alias("units"),
+        F.coalesce("revenue", F.lit(0)).cast(DecimalType(20, 2)).alias("revenue"),
+        _zero_if_null("snapshots").alias("snapshots"), rate(F.col("stockouts"), F.col("snapshots")).alias("stockout_rate"),
+        *(_zero_if_null(c).alias(c) for c in ("dispatched", "delivered", "late")))
+
+
 # -- the four questions the warehouse exists to answer ---------------------------
 
 def product_stockouts(fact_inventory: DataFrame, dim_products: DataFrame, k: int = 20) -> DataFrame:

@@ -44,12 +44,13 @@ def reload_inputs(spark: SparkSession, keys: Sequence[str], bucket_root: str, la
     outputs = landed_outputs(spark, landing_root, entity)
     fresh = (read_landed(spark, landing_root, entity, [outputs[k] for k in keys if k in filled])
              if filled else before.limit(0))
-    store.write(before.where(~F.col("source_file").isin(keys)).unionByName(fresh), "raw", table)
+    store.replace_rows(F.col("source_file").isin(keys), fresh, "raw", table)
     new = _per_input(fresh, price_column)
-    (new.select("source_file", F.lit(entity).alias("entity"), F.col("rows").alias("record_count"),
+    requested = spark.createDataFrame([(k,) for k in keys], "source_file string")
+    (requested.join(new, "source_file", "left")
+        .select("source_file", F.lit(entity).alias("entity"), F.coalesce("rows", F.lit(0)).cast("long").alias("record_count"),
                 F.lit(ent.no_of_columns).alias("no_of_columns"), utc_instant(now).alias("load_time"))
         .write.mode("append").parquet(manifest_path))
-    requested = spark.createDataFrame([(k,) for k in keys], "source_file string")
     j = (requested.join(old.select("source_file", F.col("rows").alias("old_rows"),
                                    F.col("price_sum").alias("_old_sum")), "source_file", "left")
                   .join(new.select("source_file", F.col("rows").alias("new_rows"),

@@ -1,201 +1,144 @@
-"""Versioned Parquet tables with atomic publication.
-
-A table lives in ``<root>/<layer>/<name>/``. Data is written by Spark into a
-fresh folder ``_data/w<version>/`` and becomes visible only when a small
-version file ``_versions/v<version>.json`` listing its data folders is
-published by one atomic rename. Readers take the newest version file, so a
-failed or interrupted write leaves the previous version readable, and a
-partitioned table can replace only the partitions a change touches while the
-new version still lists the untouched ones.
-
-Tables are also registered in the session catalog as ``<layer>.<name>`` so
-they can be queried with SQL.
+"""Stored tables: external Parquet tables in Spark's catalog, read as ``<layer>.<name>``.
+
+Every write goes to a fresh folder. Only then does a catalog statement point
+the table, or one of its partitions, to that folder, so a failed write leaves
+the table as it was and files outside the changed partitions are never
+touched. With a persistent catalog (a Hive metastore) the tables outlive the
+session.
 """
 
 from __future__ import annotations
 
-import json
+import hashlib
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
 from shelfwise import fs
 
-# Partition-path column carrying the table version that wrote a folder.
-VERSION_COLUMN = "wv"
-# Description of the catalog entries that a store makes; it replaces no others.
-OWNER = "Current version of a versioned table"
-
-
-def _attempt(version: int) -> str:
-    """A folder name that no earlier, failed attempt at the same version has used."""
-    return f"{version:06d}-{uuid.uuid4().hex[:8]}"
+# Partition column of tables that grow by appending: one partition per load.
+LOAD = "load_id"
+# Table properties: the folder of the store that made a table, and the order in which its columns are read.
+_ROOT, _COLUMNS = "shelfwise.root", "shelfwise.columns"
 
 
 class TableStore:
-    def __init__(self, spark: SparkSession, root: str, register: bool = True):
+    """The tables below one folder. Another store that writes a table of the same name takes the name over."""
+
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.register = register
 
-    # -- layout ---------------------------------------------------------------
-    def table_path(self, layer: str, name: str) -> str:
-        return f"{self.root}/{layer}/{name}"
+    def _catalog(self, statement: str) -> None:
+        self.spark.sql(statement)
 
-    def _versions(self, layer: str, name: str) -> list[int]:
-        names = fs.list_names(self.spark, f"{self.table_path(layer, name)}/_versions")
-        return sorted(int(n[1:-5]) for n in names if n.startswith("v") and n.endswith(".json"))
+    def _folder(self, layer: str, name: str) -> str:
+        return f"{self.root}/{layer}/{name}/{uuid.uuid4().hex}"
 
-    def current_version(self, layer: str, name: str) -> int | None:
-        v = self._versions(layer, name)
-        return v[-1] if v else None
+    def properties(self, layer: str, name: str) -> dict[str, str]:
+        """The table's properties; empty when there is no such table."""
+        if not self.spark.catalog.tableExists(f"{layer}.{name}"):
+            return {}
+        return {r.key: r.value for r in self.spark.sql(f"SHOW TBLPROPERTIES {layer}.{name}").collect()}
 
-    def manifest(self, layer: str, name: str, version: int | None = None) -> dict | None:
-        version = self.current_version(layer, name) if version is None else version
-        if version is None:
-            return None
-        path = f"{self.table_path(layer, name)}/_versions/v{version:06d}.json"
-        return json.loads(fs.read_text(self.spark, path))
+    def set_property(self, layer: str, name: str, key: str, value: str) -> None:
+        self._catalog(f"ALTER TABLE {layer}.{name} SET TBLPROPERTIES ('{key}' = '{value}')")
 
     def exists(self, layer: str, name: str) -> bool:
-        return self.current_version(layer, name) is not None
-
-    # -- reading ----------------------------------------------------------------
-    def read(self, layer: str, name: str, version: int | None = None) -> DataFrame:
-        m = self.manifest(layer, name, version)
-        if m is None:
-            raise FileNotFoundError(f"table {layer}.{name} has no published version")
-        schema = T.StructType.fromJson(m["schema"])
-        if not m["folders"]:
-            return self.spark.createDataFrame([], schema)
-        if not m["partition_by"]:
-            return self.spark.read.schema(schema).parquet(*m["folders"])
-        # Partitioned: folders are <base>/<col>=<value>/wv=<version>.
-        read_schema = T.StructType(schema.fields + [T.StructField(VERSION_COLUMN, T.StringType())])
-        return (self.spark.read.schema(read_schema).option("basePath", m["base"])
-                .parquet(*m["folders"]).select(*schema.fieldNames()))
-
-    def read_or_none(self, layer: str, name: str) -> DataFrame | None:
-        return self.read(layer, name) if self.exists(layer, name) else None
-
-    # -- writing ----------------------------------------------------------------
-    def _publish(self, layer: str, name: str, version: int, schema: T.StructType,
-                 base: str, folders: Sequence[str], partition_by: Sequence[str],
-                 parent: int | None, tokens: Sequence[str] = ()) -> None:
-        doc = {"version": version, "parent": parent, "schema": json.loads(schema.json()),
-               "base": base, "folders": list(folders), "partition_by": list(partition_by),
-               "tokens": list(tokens)}
-        path = f"{self.table_path(layer, name)}/_versions/v{version:06d}.json"
-        fs.write_text_atomic(self.spark, path, json.dumps(doc, sort_keys=True))
-        if self.register:
-            self._register(layer, name)
-
-    def _register(self, layer: str, name: str) -> None:
-        m = self.manifest(layer, name)
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
+        return self.properties(layer, name).get(_ROOT) == self.root
+
+    def read(self, layer: str, name: str) -> DataFrame:
+        properties = self.properties(layer, name)
+        if properties.get(_ROOT) != self.root:
+            raise FileNotFoundError(f"no table {layer}.{name} in {self.root}")
+        return self.spark.table(f"{layer}.{name}").select(*properties[_COLUMNS].split(","))
+
+    def _create(self, schema: T.StructType, layer: str, name: str, folder: str, partition_by: Sequence[str]) -> None:
+        """Make the table anew over ``folder``. A table that no store has made is not replaced."""
+        self._catalog(f"CREATE DATABASE IF NOT EXISTS {layer}")
         if self.spark.catalog.tableExists(f"{layer}.{name}"):
-            if self.spark.catalog.getTable(f"{layer}.{name}").description != OWNER:
-                return  # someone else's table keeps its name and its data
-            self.spark.sql(f"DROP TABLE {layer}.{name}")
-        if not m["partition_by"] and len(m["folders"]) == 1:
-            # External table over the published folder; dropping it keeps the files.
-            self.spark.catalog.createTable(f"{layer}.{name}", path=m["folders"][0],
-                                           source="parquet", schema=T.StructType.fromJson(m["schema"]),
-                                           description=OWNER)
-
-    def write(self, df: DataFrame, layer: str, name: str,
-              partition_by: Sequence[str] = (), prepare=None) -> int:
-        """Replace the whole table with ``df`` and return the new version.
-
-        ``prepare`` may reshape the frame before writing (for example to
-        cluster it); it receives and returns a DataFrame.
-        """
-        parent = self.current_version(layer, name)
-        version = (parent or 0) + 1
-        out = prepare(df) if prepare else df
+            if _ROOT not in self.properties(layer, name):
+                raise FileExistsError(f"{layer}.{name} is a table of another owner")
+            self._catalog(f"DROP TABLE {layer}.{name}")
+        read = [f.name for f in schema if f.name != LOAD]
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+        partitions = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+        self._catalog(f"CREATE TABLE {layer}.{name} ({columns}) USING parquet {partitions} LOCATION '{folder}' "
+                      f"TBLPROPERTIES ('{_ROOT}' = '{self.root}', '{_COLUMNS}' = '{','.join(read)}')")
         if partition_by:
-            folders = self._write_partitions(out, layer, name, partition_by, version)
-            base = f"{self.table_path(layer, name)}/_data"
+            self._catalog(f"ALTER TABLE {layer}.{name} RECOVER PARTITIONS")
+
+    def write(self, df: DataFrame, layer: str, name: str, partition_by: Sequence[str] = ()) -> None:
+        """Replace the whole table with ``df``."""
+        folder = self._folder(layer, name)
+        df.write.partitionBy(*partition_by).parquet(folder)
+        same = (not partition_by and self.exists(layer, name)
+                and [(f.name, f.dataType) for f in self.spark.table(f"{layer}.{name}").schema]
+                == [(f.name, f.dataType) for f in df.schema])
+        if same:
+            self._catalog(f"ALTER TABLE {layer}.{name} SET LOCATION '{folder}'")
         else:
-            base = f"{self.table_path(layer, name)}/_data/w{_attempt(version)}"
-            out.write.mode("errorifexists").parquet(base)
-            folders = [base]
-        self._publish(layer, name, version, df.schema, base, folders, partition_by, parent)
-        return version
-
-    def _write_partitions(self, df: DataFrame, layer: str, name: str,
-                          partition_by: Sequence[str], version: int) -> list[str]:
-        """Write ``df`` as <col>=<value>/wv=<version> folders; return the new leaf folders.
-
-        Every version appends its own ``wv=`` folders below the same root, so
-        older versions stay intact and readable until a new version is published.
+            self._create(df.schema, layer, name, folder, partition_by)
+
+    def _partitions(self, layer: str, name: str, column: str) -> set[str]:
+        """Values of the only partition column, as they stand in folder names."""
+        shown = self.spark.sql(f"SHOW PARTITIONS {layer}.{name}").collect()
+        return {r.partition.removeprefix(f"{column}=") for r in shown}
+
+    def replace_partitions(self, df: DataFrame, layer: str, name: str, column: str, values: Iterable[object]) -> None:
+        """Let the partitions with the given ``values`` hold exactly ``df``; others keep their files.
+
+        Each partition changes at once, but one after the other. If a run
+        stops in between, the caller repeats the call with the same rows.
         """
-        base, attempt = f"{self.table_path(layer, name)}/_data", _attempt(version)
-        (df.withColumn(VERSION_COLUMN, F.lit(attempt))
-           .write.mode("append").partitionBy(*partition_by, VERSION_COLUMN).parquet(base))
-        level = [base]
-        for _ in partition_by:
-            level = [f"{d}/{n}" for d in level for n in fs.list_names(self.spark, d)
-                     if "=" in n and not n.startswith(("_", "."))]
-        leaf = f"{VERSION_COLUMN}={attempt}"
-        return [f"{d}/{leaf}" for d in level if leaf in fs.list_names(self.spark, d)]
-
-    def replace_partitions(self, df: DataFrame, layer: str, name: str,
-                           partition_column: str, affected: Sequence[object]) -> int:
-        """Publish a version whose ``affected`` partitions hold exactly ``df``.
-
-        ``df`` must contain the complete new content of every affected
-        partition; affected partitions without rows in ``df`` disappear.
-        Partitions outside ``affected`` are carried over without rewriting.
+        folder = self._folder(layer, name)
+        df.write.partitionBy(column).parquet(folder)
+        written, known = set(fs.list_names(self.spark, folder)), self._partitions(layer, name, column)
+        for value in values:
+            text = "__HIVE_DEFAULT_PARTITION__" if value is None else str(value)
+            partition = f"PARTITION ({column} = {'null' if value is None else repr(text)})"
+            place = f"{column}={text}"
+            if place in written and text in known:
+                self._catalog(f"ALTER TABLE {layer}.{name} {partition} SET LOCATION '{folder}/{place}'")
+            elif place in written:
+                self._catalog(f"ALTER TABLE {layer}.{name} ADD {partition} LOCATION '{folder}/{place}'")
+            elif text in known:
+                self._catalog(f"ALTER TABLE {layer}.{name} DROP {partition}")
+
+    def create_empty(self, schema: T.StructType, layer: str, name: str) -> None:
+        """Create a table without rows, to be filled by ``append``, unless it exists."""
+        if not self.exists(layer, name):
+            folder = self._folder(layer, name)
+            fs.mkdirs(self.spark, folder)
+            self._create(T.StructType([*schema.fields, T.StructField(LOAD, T.StringType())]), layer, name, folder, [LOAD])
+
+    def append(self, df: DataFrame, layer: str, name: str, token: str | None = None) -> None:
+        """Add ``df`` as a partition of its own; the table must come from ``create_empty``.
+
+        What was appended under a ``token`` before is not added again, so a
+        repeated batch counts once.
         """
-        m = self.manifest(layer, name)
-        parent = m["version"]
-        version = parent + 1
-        new_folders = self._write_partitions(df, layer, name, [partition_column], version)
-        touched = {f"{partition_column}={'__HIVE_DEFAULT_PARTITION__' if v is None else v}"
-                   for v in affected}
-        kept = [f for f in m["folders"] if f.rstrip("/").split("/")[-2] not in touched]
-        schema = T.StructType.fromJson(m["schema"])
-        self._publish(layer, name, version, schema, m["base"], kept + new_folders,
-                      [partition_column], parent)
-        return version
-
-    def create_empty(self, schema: T.StructType, layer: str, name: str) -> bool:
-        """Create the table with no rows if it has no version yet; returns whether it did."""
-        if self.exists(layer, name):
-            return False
-        self._publish(layer, name, 1, schema, f"{self.table_path(layer, name)}/_data", [], [], None)
-        return True
-
-    def append(self, df: DataFrame, layer: str, name: str, token: str | None = None) -> int | None:
-        """Append ``df`` as a new folder; the new version lists the old folders plus it.
-
-        With ``token``, an append already published under the same token is
-        skipped, so a retried batch is never added twice. Returns the new
-        version, or None when skipped.
+        load = hashlib.sha256(token.encode()).hexdigest() if token else uuid.uuid4().hex
+        if token and load in self._partitions(layer, name, LOAD):
+            return
+        folder = self._folder(layer, name)
+        df.select(*self.read(layer, name).columns).write.parquet(folder)
+        self._catalog(f"ALTER TABLE {layer}.{name} ADD IF NOT EXISTS PARTITION ({LOAD} = '{load}') LOCATION '{folder}'")
+
+    def replace_rows(self, replaced: Column, rows: DataFrame, layer: str, name: str) -> None:
+        """In a table of appended loads, put ``rows`` in place of the rows for which ``replaced`` holds.
+
+        Only loads with such rows are written anew, and the new rows join the
+        first of them. ``replaced`` must not be NULL for any row.
         """
-        m = self.manifest(layer, name)
-        if m is None:
-            raise FileNotFoundError(f"table {layer}.{name} does not exist")
-        if token is not None and token in m.get("tokens", []):
-            return None
-        parent = m["version"]
-        version = parent + 1
-        folder = f"{self.table_path(layer, name)}/_data/w{_attempt(version)}"
-        schema = T.StructType.fromJson(m["schema"])
-        df.select(*schema.fieldNames()).write.mode("errorifexists").parquet(folder)
-        tokens = m.get("tokens", []) + ([token] if token else [])
-        self._publish(layer, name, version, schema, m["base"], m["folders"] + [folder], [],
-                      parent, tokens)
-        return version
-
-    def data_files(self, layer: str, name: str) -> list[str]:
-        m = self.manifest(layer, name)
-        return [f for d in m["folders"] for f in fs.list_files(self.spark, d)]
+        table = self.spark.table(f"{layer}.{name}")
+        # As many values as there are loads with replaced rows.
+        loads = sorted(r[0] for r in table.where(replaced).select(LOAD).distinct().collect()) or [uuid.uuid4().hex]
+        kept = table.where(F.col(LOAD).isin(loads) & ~replaced)
+        self.replace_partitions(kept.unionByName(rows.select(*self.read(layer, name).columns, F.lit(loads[0]).alias(LOAD))),
+                                layer, name, LOAD, loads)
 
     def high_water_mark(self, layer: str, name: str, column: str):
         """Largest value of ``column``; None for an empty or missing table."""
-        if not self.exists(layer, name):
-            return None
-        return self.read(layer, name).agg(F.max(column)).first()[0]
+        return self.read(layer, name).agg(F.max(column)).first()[0] if self.exists(layer, name) else None

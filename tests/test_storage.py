@@ -1,8 +1,7 @@
-"""Stored tables: retries after a failed write, and tables of other owners."""
+"""Stored tables: readable by name after every write, failed writes, repeated loads, tables of other owners."""
 
 import pytest
 
-from shelfwise import fs
 from shelfwise.session import new_workspace
 from shelfwise.storage import TableStore
 
@@ -12,39 +11,78 @@ def store(spark):
     return TableStore(spark, new_workspace(spark, "storage-test"))
 
 
-def _ids(store, name):
-    return sorted(r.id for r in store.read("retries", name).collect())
+def stop_at(monkeypatch, word):
+    """Let the next catalog statement with ``word`` in it fail."""
+    run = TableStore._catalog
+
+    def maybe_stop(self, statement):
+        if word in statement:
+            raise RuntimeError("stopped")
+        run(self, statement)
+    monkeypatch.setattr(TableStore, "_catalog", maybe_stop)
+
+
+def ids(spark, name):
+    return sorted(r.id for r in spark.table(f"retries.{name}").collect())
 
 
 @pytest.mark.parametrize("partition_by", [(), ("day",)])
-def test_retry_after_a_write_that_was_not_published(spark, store, monkeypatch, partition_by):
+def test_failed_write_keeps_the_table_and_can_be_repeated(spark, store, monkeypatch, partition_by):
+    store.write(spark.range(3).selectExpr("id", "0 AS day"), "retries", "whole", partition_by)
     rows = spark.range(10).selectExpr("id", "CAST(id % 2 AS INT) AS day")
-    with monkeypatch.context() as m:
-        m.setattr(fs, "write_text_atomic", lambda *a: (_ for _ in ()).throw(RuntimeError("stopped")))
-        with pytest.raises(RuntimeError, match="stopped"):
-            store.write(rows, "retries", "whole", partition_by=partition_by)
-    store.write(rows, "retries", "whole", partition_by=partition_by)
-    assert _ids(store, "whole") == list(range(10))
+    broken = rows.selectExpr("IF(id = 7, raise_error('bad row'), id) AS id", "day")
+    with pytest.raises(Exception, match="bad row"):
+        store.write(broken, "retries", "whole", partition_by)
+    assert ids(spark, "whole") == [0, 1, 2]
+    store.write(rows, "retries", "whole", partition_by)
+    assert ids(spark, "whole") == list(range(10)) and store.read("retries", "whole").columns == ["id", "day"]
 
 
-def test_retry_of_an_append(spark, store, monkeypatch):
-    store.write(spark.range(3), "retries", "grown")
+def test_an_append_counts_once_and_leaves_earlier_loads_alone(spark, store, monkeypatch):
+    store.create_empty(spark.range(0).schema, "retries", "grown")
+    store.append(spark.range(3), "retries", "grown")
+    first = store.read("retries", "grown").inputFiles()
     with monkeypatch.context() as m:
-        m.setattr(fs, "write_text_atomic", lambda *a: (_ for _ in ()).throw(RuntimeError("stopped")))
+        stop_at(m, "ADD IF NOT EXISTS")
         with pytest.raises(RuntimeError, match="stopped"):
             store.append(spark.range(3, 5), "retries", "grown", token="batch")
-    store.append(spark.range(3, 5), "retries", "grown", token="batch")
-    store.append(spark.range(3, 5), "retries", "grown", token="batch")
-    assert _ids(store, "grown") == list(range(5))
+    assert ids(spark, "grown") == [0, 1, 2]
+    for _ in range(2):
+        store.append(spark.range(3, 5), "retries", "grown", token="batch")
+    assert ids(spark, "grown") == [0, 1, 2, 3, 4]
+    assert set(first) < set(store.read("retries", "grown").inputFiles())
+
+
+def test_replaced_partitions_come_go_and_stay(spark, store):
+    def rows(*pairs):
+        return spark.createDataFrame(pairs, "id long, day date").selectExpr("id", "day")
+
+    import datetime as dt
+    a, b, c = (dt.date(2026, 3, d) for d in (1, 2, 3))
+    store.write(rows((1, a), (2, b), (3, None), (4, c)), "retries", "days", ["day"])
+    untouched = store.read("retries", "days").where("day = '2026-03-03'").inputFiles()
+    store.replace_partitions(rows((5, a), (6, None), (7, dt.date(2026, 4, 1))), "retries", "days", "day",
+                             [a, b, None, dt.date(2026, 4, 1)])
+    assert sorted(map(tuple, spark.table("retries.days").collect())) == [
+        (4, c), (5, a), (6, None), (7, dt.date(2026, 4, 1))]
+    assert store.read("retries", "days").where("day = '2026-03-03'").inputFiles() == untouched
+
+
+def test_replaced_rows_rewrite_only_their_loads(spark, store):
+    store.create_empty(spark.range(0).schema, "retries", "inputs")
+    store.append(spark.range(0, 3), "retries", "inputs")
+    files = store.read("retries", "inputs").inputFiles()
+    store.append(spark.range(3, 6), "retries", "inputs")
+    from pyspark.sql import functions as F
+    store.replace_rows(F.col("id") > 4, spark.range(50, 52), "retries", "inputs")
+    assert ids(spark, "inputs") == [0, 1, 2, 3, 4, 50, 51]
+    assert set(files) < set(store.read("retries", "inputs").inputFiles())
 
 
 def test_a_table_of_another_owner_stays(spark, store, tmp_path):
     spark.sql("CREATE DATABASE IF NOT EXISTS retries")
-    spark.sql("DROP TABLE IF EXISTS retries.foreign")
     spark.range(7).write.option("path", f"{tmp_path}/foreign").saveAsTable("retries.foreign")
-    store.write(spark.range(2), "retries", "foreign")
-    assert spark.table("retries.foreign").count() == 7 and _ids(store, "foreign") == [0, 1]
-    store.write(spark.range(2), "retries", "own")
-    store.write(spark.range(4), "retries", "own")
-    assert spark.table("retries.own").count() == 4
+    with pytest.raises(FileExistsError):
+        store.write(spark.range(2), "retries", "foreign")
+    assert spark.table("retries.foreign").count() == 7
     spark.sql("DROP TABLE retries.foreign")
