@@ -42,17 +42,17 @@ def _fail_when_unparsed(raw: Column, parsed: Column, what: str) -> Column:
                   F.raise_error(F.concat(F.lit(f"invalid {what}: "), raw))).otherwise(parsed)
 
 
-def iso_date(col: Column, what: str = "date") -> Column:
-    """ISO year-month-day text, optionally followed by a time, as a date."""
-    return _fail_when_unparsed(col, col.try_cast("date"), what)
-
-
 def try_iso_date(col: Column) -> Column:
     """ISO year-month-day text, optionally followed by a time; NULL for any other text, spaces included."""
     iso = r"^\d{4}-\d{1,2}-\d{1,2}([T ]\d{1,2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:?\d{2})?)?$"
     return F.when(col.rlike(iso), col.try_cast("date"))
 
 
+def iso_date(col: Column, what: str = "date") -> Column:
+    """Like ``try_iso_date``, but any other text fails the run."""
+    return _fail_when_unparsed(col, try_iso_date(col), what)
+
+
 def try_day_first_date(col: Column) -> Column:
     """Day/month/year text, with or without leading zeros; NULL when invalid."""
     return F.try_to_date(col, "d/M/yyyy")

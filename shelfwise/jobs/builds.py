@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -12,9 +12,11 @@ from shelfwise.functions.typing import utc_instant
 from shelfwise.jobs.common import build_stored, new_store
 from shelfwise.operators.layout import cluster_by
 from shelfwise.plans import builds
+from shelfwise.plans.checks import validate_raw_records
 from shelfwise.plans.marts import FACT_CLUSTER_KEYS
 from shelfwise.plans.models import MODEL_ORDER, STAGING_ORDER, model_frames
 from shelfwise.plans.reports import daily_kpis
+from shelfwise.schemas import ENTITIES
 from shelfwise.sources.raw import read_all_raw
 from shelfwise.storage import TableStore
 
@@ -32,6 +34,37 @@ def marts_full_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     return builds.row_counts(store)
 
 
+def build_valid(store: TableStore, raw: Mapping[str, DataFrame], incremental: bool = True) -> None:
+    """Build all models from the raw rows that can be staged; malformed rows go to ``raw.quarantine``.
+
+    The good rows are stored unchanged as ``valid.<raw table>``. When the newest
+    version of a key is malformed, its latest good version stands.
+    """
+    quarantined, good = validate_raw_records(raw, numbers=True)
+    store.write(quarantined, "raw", "quarantine")
+    for entity, rows in good.items():
+        store.write(rows, "valid", ENTITIES[entity].raw_table)
+    builds.build_all(store, {e: store.read("valid", ENTITIES[e].raw_table) for e in good}, incremental=incremental)
+
+
+def build_from_valid_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Good, malformed and staged rows of every raw table after a build from the good rows alone."""
+    store = new_store(spark, "valid-rows")
+    build_valid(store, read_all_raw(spark, tables_dir), incremental=False)
+    # Each malformed row has exactly one first fault.
+    bad = (store.read("raw", "quarantine").where("fault = 0").groupBy("table_name")
+           .agg(F.count(F.lit(1)).alias("bad_rows")))
+
+    sizes = reduce(DataFrame.unionByName, (
+        store.read(layer, table).agg(F.count(F.lit(1)).alias("rows"))
+        .select(F.lit(entity.raw_table).alias("table_name"), F.lit(column).alias("kind"), "rows")
+        for name, entity in ENTITIES.items()
+        for layer, table, column in (("valid", entity.raw_table, "good_rows"), ("staging", f"stg_{name}", "staged_rows"))))
+    sizes = sizes.groupBy("table_name").pivot("kind", ["good_rows", "staged_rows"]).sum("rows")
+    return sizes.join(bad, "table_name", "left").select(
+        "table_name", "good_rows", F.coalesce("bad_rows", F.lit(0)).cast("long").alias("bad_rows"), "staged_rows")
+
+
 def raw_high_water_marks(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = build_stored(spark, tables_dir, MODEL_ORDER, label="marks")
     return builds.high_water_marks(store)

@@ -5,10 +5,12 @@ from __future__ import annotations
 from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql.types import NumericType
 
 from shelfwise.functions.typing import try_day_first_date, try_iso_date
 from shelfwise.operators import quality
+from shelfwise.plans.staging import STAGING_MODELS
 from shelfwise.schemas import ENTITIES
 
 # Declared uniqueness assertions: (model, column).
@@ -182,12 +184,24 @@ def late_arrival_report(raw_sales: DataFrame, raw_inventory: DataFrame) -> DataF
         late(raw_inventory, try_iso_date(F.col("snapshot_date")), "raw_inventory"))
 
 
-def validate_raw_records(raw: Mapping[str, DataFrame]) -> tuple[DataFrame, dict[str, DataFrame]]:
+def _unfit_number(name: str, df: DataFrame) -> Column:
+    """True when the staged column of any number can't hold it: too large, infinite or not a number."""
+    staged = next(model for entity, model in STAGING_MODELS.values() if entity == name)(df).schema
+    unfit = F.lit(False)
+    for f in ENTITIES[name].source_schema:
+        if isinstance(f.dataType, NumericType):
+            unfit = unfit | (F.col(f.name).isNotNull() & F.col(f.name).try_cast(staged[f.name].dataType).isNull())
+    return unfit
+
+
+def validate_raw_records(raw: Mapping[str, DataFrame], numbers: bool = False
+                         ) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Split raw rows into (quarantined rows with a reason, unchanged good rows per entity).
 
     Reasons: ``null_key`` (key NULL), ``bad_date`` (a present date text that
-    does not parse) and ``null_stamp``. A row with two faults appears under
-    both reasons.
+    does not parse), ``null_stamp`` and, with ``numbers``, ``bad_number`` (a
+    number that its staged column can't hold). A row with two faults appears
+    under both reasons; ``fault`` counts a row's reasons from 0.
     """
     date_cols = {"stores": [("store_open_date", True)], "inventory": [("snapshot_date", False)],
                  "shipments": [("shipment_date", False), ("expected_delivery_date", False),
@@ -204,11 +218,12 @@ def validate_raw_records(raw: Mapping[str, DataFrame]) -> tuple[DataFrame, dict[
             bad_date = bad_date | (F.col(c).isNotNull() & parsed.isNull())
         reasons = F.filter(F.array(F.when(null_key, F.lit("null_key")),
                                    F.when(bad_date, F.lit("bad_date")),
-                                   F.when(F.col("ingested_at").isNull(), F.lit("null_stamp"))),
+                                   F.when(F.col("ingested_at").isNull(), F.lit("null_stamp")),
+                                   F.when(_unfit_number(name, df) if numbers else F.lit(False), F.lit("bad_number"))),
                            lambda r: r.isNotNull())
         bad = (df.withColumn("_reasons", reasons).where(F.size("_reasons") > 0)
                  .select(F.lit(f"raw_{name}").alias("table_name"), "source_file",
-                         F.explode("_reasons").alias("reason"),
+                         F.posexplode("_reasons").alias("fault", "reason"),
                          F.to_json(F.struct(*entity.source_columns)).alias("record"),
                          "ingested_at"))
         quarantined.append(bad)
