@@ -140,19 +140,26 @@ def identify(docs: DataFrame, id_column: str = "doc_id", text: str = "text", lan
 
 def drop_unidentified(docs: DataFrame, id_column: str = "doc_id", text: str = "text",
                       language: str = "lang") -> DataFrame:
-    """``docs`` without the documents that have no language: null texts and those without a letter.
+    """``docs`` without the documents that have no language, and with missing labels filled in.
 
-    All columns stay. Texts with letters stay even when nothing is labelled
-    from which :func:`identify` could learn.
+    Null texts and those without a letter go. Of the others, those without a
+    label get the predicted language; given labels stay as they are, and a
+    label stays null when nothing is labelled from which :func:`identify` could
+    learn. All columns stay, and repeated rows are treated alike. Texts of any
+    length are read whole; an empty table gives an empty result.
     """
     shared = docs.sparkSession.sparkContext.broadcast(
         learn_profiles(docs.where(~held_out(id_column)), id_column, text, language))
-    position = docs.columns.index(text)
+    position, label = docs.columns.index(text), docs.columns.index(language)
 
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            known = [shared.value.predict(t)[0] != UNKNOWN or any(map(str.isalpha, t or ""))
-                     for t in values(batch.column(position))]
-            yield batch.filter(pa.array(known, pa.bool_()))
-
-    return docs.transform(map_batches, keep, docs.schema)
+            batch = batch.filter(pa.array([any(map(str.isalpha, t or "")) for t in values(batch.column(position))],
+                                          pa.bool_()))
+            found = [given if given is not None else shared.value.predict(t)[0]
+                     for given, t in zip(values(batch.column(label)), values(batch.column(position)))]
+            columns = list(batch.columns)
+            columns[label] = pa.array([None if x == UNKNOWN else x for x in found], batch.schema.field(label).type)
+            yield pa.RecordBatch.from_arrays(columns, schema=batch.schema)
+
+    return docs.transform(map_batches, fill, docs.schema)

@@ -64,13 +64,15 @@ def iban_valid(text: str) -> bool:
 
 
 def _ibans(text: str) -> Iterator[tuple[int, int]]:
-    """Valid account numbers; upper-case words after a number are left out."""
-    for m in _IBAN.finditer(text):
+    """Valid account numbers; upper-case words and further numbers after one are not part of it."""
+    at = 0
+    while m := _IBAN.search(text, at):
         found = m[0]
         while found and not iban_valid(found):
             found = found.rpartition(" ")[0]
         if found:
             yield m.start(), m.start() + len(found)
+        at = m.start() + (len(found) or 4)
 
 
 def _digits(text: str) -> str:

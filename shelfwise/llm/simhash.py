@@ -195,22 +195,26 @@ def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str =
     """``docs`` with one row of each group of near duplicates, the one with the smallest id.
 
     All columns stay. A row without an id stays only if its whole group has
-    none. Ids need not be unique: different texts under one id all stay.
+    none. Ids need not be unique: different texts under one id all stay. Null
+    and empty texts form one group, texts of any length are read whole, and an
+    empty table gives an empty result.
     """
     position = docs.columns.index(text)
+    # Longer than any column name of the documents, so that no name clashes.
+    mark, key = (name + "_" * max(map(len, docs.columns)) for name in ("_print", "_row"))
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             prints = np.array([fingerprint(t, shingle_words) for t in values(batch.column(position))], np.uint64)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(prints.view(np.int64))],
-                                             [*batch.schema.names, "_print"])
+                                             [*batch.schema.names, mark])
 
     # Stored with the documents, a row's key is the same whenever it is read.
-    rows = stored(docs.transform(map_batches, compute, StructType([*docs.schema, StructField("_print", LongType())]))
-                  .withColumn("_row", F.monotonically_increasing_id()), "fingerprinted-documents")
-    prints = stored(rows.select(F.col("_print").alias("print")).distinct(), "distinct-fingerprints")
+    rows = stored(docs.transform(map_batches, compute, StructType([*docs.schema, StructField(mark, LongType())]))
+                  .withColumn(key, F.monotonically_increasing_id()), "fingerprinted-documents")
+    prints = stored(rows.select(F.col(mark).alias("print")).distinct(), "distinct-fingerprints")
     groups = connected_components(near_links(prints, max_bits)).withColumnRenamed("node", "_print")
-    order = F.struct(F.col(id_column).isNull().alias("missing"), F.col(id_column).alias("id"), F.col("_row").alias("row"))
-    kept = (rows.select("_print", order.alias("order")).join(groups, "_print", "left")
-            .groupBy(F.coalesce("root", "_print").alias("root")).agg(F.min("order")["row"].alias("_row")))
-    return rows.join(kept, "_row", "left_semi").select(docs.columns)
+    order = F.struct(F.col(id_column).isNull().alias("missing"), F.col(id_column).alias("id"), F.col(key).alias("row"))
+    kept = (rows.select(F.col(mark).alias("_print"), order.alias("order")).join(groups, "_print", "left")
+            .groupBy(F.coalesce("root", "_print").alias("root")).agg(F.min("order")["row"].alias(key)))
+    return rows.join(kept, key, "left_semi").select(docs.columns)
