@@ -10,7 +10,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.jobs.common import models, raw_tables
+from shelfwise.jobs.common import models, new_store, raw_tables
 from shelfwise.plans import audits, reports as r, supply
 
 
@@ -164,3 +164,20 @@ def sales_restatement(spark, tables_dir):
 
 def standardise_text_values(spark, tables_dir):
     return audits.standardise_text_values(raw_tables(spark, tables_dir))
+
+
+def supplier_consistency(spark: SparkSession, tables_dir: str, last_day: dt.date = dt.date(2026, 3, 18)) -> DataFrame:
+    return supply.supplier_consistency(models(spark, tables_dir)["fact_shipments"], last_day)
+
+
+def reorder_levels(spark: SparkSession, tables_dir: str, service_level: float = 0.95) -> DataFrame:
+    m = models(spark, tables_dir)
+    return supply.reorder_levels(m["fact_inventory"], m["fact_shipments"], m["dim_products"], service_level)
+
+
+def sales_drilldown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales with subtotals, stored as ``marts.sales_drilldown``."""
+    m, store = models(spark, tables_dir), new_store(spark, "drilldown")
+    spellings = audits.standardise_text_values(raw_tables(spark, tables_dir))
+    store.write(r.sales_drilldown(m["fact_sales"], m["dim_stores"], _products(m), spellings), "marts", "sales_drilldown")
+    return store.read("marts", "sales_drilldown")

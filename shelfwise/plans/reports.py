@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 from pyspark.sql.types import DecimalType
 
 from shelfwise.functions.measures import mean, rate
@@ -132,6 +132,48 @@ def regional_demand(fact_sales: DataFrame, dim_stores: DataFrame, dim_products:
 
 # -- delivery -----------------------------------------------------------------
 
+def sales_drilldown(fact_sales: DataFrame, dim_stores: DataFrame, dim_products: DataFrame, spellings: DataFrame
+                    ) -> DataFrame:
+    """Sales at every level of place, product category and time, subtotals included.
+
+    ``spellings`` gives the standard form of regions and categories. Where a
+    value is NULL, the level columns tell whether it is missing or summed over.
+    Sales are summed per store, product and day before levels are formed.
+    """
+    def standard(table: str, column: str) -> DataFrame:
+        return (spellings.where((F.col("table_name") == table) & (F.col("column_name") == column))
+                .select(F.col("value").alias(column), F.col("standard_value").alias("standard")))
+
+    regions = (dim_stores.join(standard("raw_stores", "region"), "region", "left")
+               .select(F.col("store_id").alias("store"), F.col("standard").alias("region")))
+    categories = (dim_products.join(standard("raw_products", "category"), "category", "left")
+                  .select(F.col("product_id").alias("product"), F.col("standard").alias("category")))
+    sales = (fact_sales.groupBy("store_id", "product_id", "sale_date")
+             .agg(_count().alias("n"), F.sum("quantity_sold").alias("units"), F.sum("sale_amount").alias("revenue")))
+    sales = (sales.join(regions, F.col("store_id") == F.col("store"), "left").drop("store")
+             .join(categories, F.col("product_id") == F.col("product"), "left").drop("product")
+             .withColumn("store", F.col("store_id")))
+    columns = ["region", "store_id", "category", "sale_date"]
+    levels = [[F.col(c) for c in (*place, *product, *time)] for place in ((), ("region",), ("region", "store_id"))
+              for product in ((), ("category",)) for time in ((), ("sale_date",))]
+
+    def level(name: str, *finer) -> Column:
+        """The finest of the given (column, level name) pairs that a row is not summed over."""
+        found = F.lit("all")
+        for column, value in finer:
+            found = F.when(F.grouping(column) == 0, value).otherwise(found)
+        return found.alias(name)
+
+    return sales.groupingSets(levels, *columns).agg(
+        level("place_level", ("region", "region"), ("store_id", "store")), level("product_level", ("category", "category")),
+        level("time_level", ("sale_date", "date")), F.sum("n").alias("transactions"),
+        F.coalesce(F.sum("units"), F.lit(0)).cast("long").alias("units"),
+        F.coalesce(F.sum("revenue"), F.lit(0)).cast(DecimalType(20, 2)).alias("revenue"),
+        F.count_distinct("store").alias("stores"), F.count_distinct("product_id").alias("products")).select(
+        "place_level", "region", "store_id", "product_level", "category", "time_level", "sale_date", "transactions",
+        "units", "revenue", "stores", "products")
+
+
 def carrier_performance(stg_shipments: DataFrame) -> DataFrame:
     per = (stg_shipments.groupBy("carrier")
            .agg(*_delivery_aggs(),
