@@ -19,8 +19,9 @@ from shelfwise import fs
 
 # Partition column of tables that grow by appending: one partition per load.
 LOAD = "load_id"
-# Table properties: the folder of the store that made a table, and the order in which its columns are read.
-_ROOT, _COLUMNS = "shelfwise.root", "shelfwise.columns"
+# Table properties: the store that made a table, and the places of its columns in the order in which they are
+# read. Both are numbers, since Spark hides property values with words such as "url" or "token" in them.
+_STORE, _ORDER = "shelfwise.store", "shelfwise.order"
 
 
 class TableStore:
@@ -29,6 +30,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._id = hashlib.sha256(self.root.encode()).hexdigest()
 
     def _catalog(self, statement: str) -> None:
         self.spark.sql(statement)
@@ -46,26 +48,29 @@ class TableStore:
         self._catalog(f"ALTER TABLE {layer}.{name} SET TBLPROPERTIES ('{key}' = '{value}')")
 
     def exists(self, layer: str, name: str) -> bool:
-        return self.properties(layer, name).get(_ROOT) == self.root
+        return self.properties(layer, name).get(_STORE) == self._id
 
     def read(self, layer: str, name: str) -> DataFrame:
         properties = self.properties(layer, name)
-        if properties.get(_ROOT) != self.root:
+        if properties.get(_STORE) != self._id:
             raise FileNotFoundError(f"no table {layer}.{name} in {self.root}")
-        return self.spark.table(f"{layer}.{name}").select(*properties[_COLUMNS].split(","))
+        table = self.spark.table(f"{layer}.{name}")
+        return table.select(*(table.columns[int(i)] for i in properties[_ORDER].split(",")))
 
     def _create(self, schema: T.StructType, layer: str, name: str, folder: str, partition_by: Sequence[str]) -> None:
         """Make the table anew over ``folder``. A table that no store has made is not replaced."""
         self._catalog(f"CREATE DATABASE IF NOT EXISTS {layer}")
         if self.spark.catalog.tableExists(f"{layer}.{name}"):
-            if _ROOT not in self.properties(layer, name):
+            if _STORE not in self.properties(layer, name):
                 raise FileExistsError(f"{layer}.{name} is a table of another owner")
             self._catalog(f"DROP TABLE {layer}.{name}")
-        read = [f.name for f in schema if f.name != LOAD]
+        # The catalog puts partition columns last.
+        places = [*(c for c in schema.names if c not in partition_by), *partition_by]
+        order = ",".join(str(places.index(c)) for c in schema.names if c != LOAD)
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
         partitions = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
         self._catalog(f"CREATE TABLE {layer}.{name} ({columns}) USING parquet {partitions} LOCATION '{folder}' "
-                      f"TBLPROPERTIES ('{_ROOT}' = '{self.root}', '{_COLUMNS}' = '{','.join(read)}')")
+                      f"TBLPROPERTIES ('{_STORE}' = '{self._id}', '{_ORDER}' = '{order}')")
         if partition_by:
             self._catalog(f"ALTER TABLE {layer}.{name} RECOVER PARTITIONS")
 

@@ -8,7 +8,8 @@ from shelfwise.storage import TableStore
 
 @pytest.fixture
 def store(spark):
-    return TableStore(spark, new_workspace(spark, "storage-test"))
+    # Spark hides table properties that look like an address or a secret.
+    return TableStore(spark, new_workspace(spark, "storage-url-token"))
 
 
 def stop_at(monkeypatch, word):
@@ -68,6 +69,12 @@ def test_replaced_partitions_come_go_and_stay(spark, store):
     assert store.read("retries", "days").where("day = '2026-03-03'").inputFiles() == untouched
 
 
+def test_columns_keep_their_order(spark, store):
+    rows = spark.range(2).selectExpr("'x' AS url", "1 AS day", "id", "2 AS hour")
+    store.write(rows, "retries", "ordered", ["day", "hour"])
+    assert store.read("retries", "ordered").columns == rows.columns
+
+
 def test_replaced_rows_rewrite_only_their_loads(spark, store):
     store.create_empty(spark.range(0).schema, "retries", "inputs")
     store.append(spark.range(0, 3), "retries", "inputs")
