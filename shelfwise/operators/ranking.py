@@ -43,7 +43,7 @@ def global_rank(df: DataFrame, order: Sequence[Column], value: str | None = None
                               F.sum("_part_sum").over(everything).alias("total")]
                              if value is not None else []))
     out = local.join(F.broadcast(offsets), "_part")
-    out = out.withColumn("rank", (F.col("_local_rank") + F.col("_rows_before")).cast("int"))
+    out = out.withColumn("rank", F.col("_local_rank") + F.col("_rows_before"))
     if value is not None:
         out = out.withColumn("running", F.col("_local_running") + F.col("_sum_before"))
     return out.drop("_part", "_local_rank", "_rows_before", "_local_running", "_sum_before")

@@ -343,7 +343,7 @@ def abc_product_classes(fact_sales: DataFrame) -> DataFrame:
                     .alias("revenue")))
     ranked = global_rank(revenue, [F.desc("revenue"), F.asc("product_id")], value="revenue")
     share = F.col("running").cast(DecimalType(38, 2)) / F.nullif(F.col("total"), F.lit(0))
-    return ranked.select("product_id", "revenue", "rank",
+    return ranked.select("product_id", "revenue", F.col("rank").cast("int"),
                          F.round(share, 6).cast(DecimalType(10, 6)).alias("cumulative_share"),
                          # Compared without dividing, which would round the share.
                          F.when(F.col("running") * 100 <= F.col("total") * 80, "A")
@@ -358,7 +358,7 @@ def store_revenue_share(fact_sales: DataFrame) -> DataFrame:
     ranked = global_rank(per, [F.desc("revenue"), F.col("store_id").asc_nulls_last()], value="revenue")
     share = F.col("revenue") / F.nullif(F.col("total"), F.lit(0))
     return ranked.select("store_id", "transactions", "revenue",
-                         F.round(share, 6).cast(DecimalType(10, 6)).alias("share"), "rank")
+                         F.round(share, 6).cast(DecimalType(10, 6)).alias("share"), F.col("rank").cast("int"))
 
 
 def weekday_sales_profile(stg_sales: DataFrame) -> DataFrame:

@@ -139,8 +139,8 @@ def supplier_consistency(fact_shipments: DataFrame, last_day: dt.date = dt.date(
         F.round((centre + width) / (1 + z * z / n), 6).alias("late_rate_high"),
         F.col("change.week").alias("change_week"), F.col("change.score").alias("change_score"))
     return global_rank(bounded, [F.desc("late_rate_low"), F.asc_nulls_last("supplier_id")]).select(
-        "supplier_id", "shipments", "late", "late_rate", "late_rate_low", "late_rate_high", "rank", "change_week",
-        "change_score")
+        "supplier_id", "shipments", "late", "late_rate", "late_rate_low", "late_rate_high", F.col("rank").cast("int"),
+        "change_week", "change_score")
 
 
 def _demand_quantile(service_level: float):
