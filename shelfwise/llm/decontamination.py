@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from shelfwise.llm.common import map_batches, values
+from shelfwise.llm.common import map_batches, stored, values
 from shelfwise.llm.passages import common_words
 from shelfwise.llm.tokens import slices
 
@@ -35,8 +35,9 @@ MIN_HELD = 0.3
 # Share of an item's words, in order, that shows a copy, and that suffices beside the answer.
 COPY_SHARE = 0.8
 PARAPHRASE_SHARE = 0.55
-# Bytes of benchmark text searched for at a time, which bounds what is broadcast.
-BLOCK_BYTES = 2_000_000
+# Bytes of benchmark text searched for at a time. They hold some 30,000 words in 600 parts at
+# most, and there are no more latent dimensions than parts: that bounds what is broadcast.
+BLOCK_BYTES = 200_000
 # Latent dimensions to begin with; they are doubled until each part keeps this share of its length.
 FIRST_RANK = 64
 KEPT_LENGTH = 0.9
@@ -199,13 +200,13 @@ def _document_frequencies(docs: DataFrame, columns: dict[str, int]) -> tuple[np.
 
 
 def build_indexes(docs: DataFrame, benchmark: DataFrame, item_id: str = "item_id", item_text: str = "text",
-                  answer: str | None = None) -> list[LatentIndex]:
-    """An index for each block of the benchmark; ``docs`` has a column ``text``."""
+                  answer: str | None = None) -> Iterator[LatentIndex]:
+    """An index for each block of the benchmark, one at a time; ``docs`` has a column ``text``."""
     items = benchmark.where(F.col(item_text).isNotNull()).select(
         F.col(item_id).alias("id"), F.col(item_text).cast("string").alias("text"),
         (F.col(answer).cast("string") if answer else F.lit(None).cast("string")).alias("answer"))
     size = items.agg(F.sum(F.octet_length("text") + F.coalesce(F.octet_length("answer"), F.lit(0)))).first()[0] or 0
-    blocks, indexes = -(-size // BLOCK_BYTES), []
+    blocks = -(-size // BLOCK_BYTES)
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block).collect()
         chosen = [Item(r.id, _words(r.text), set(_words(r.answer or last_sentence(r.text))))
@@ -225,21 +226,21 @@ def build_indexes(docs: DataFrame, benchmark: DataFrame, item_id: str = "item_id
         spark = docs.sparkSession
         table = spark.createDataFrame([(c.tolist(), w.tolist()) for c, w, _ in weighted],
                                       "columns array<int>, weights array<double>").repartition(8)
-        rank = FIRST_RANK
+        full = min(len(columns), len(parts))
+        rank = min(FIRST_RANK, full)
         while True:
             basis = latent_basis(table, len(columns), rank)
             targets = np.array([w @ basis[c] for c, w, _ in weighted])
             kept = np.linalg.norm(targets, axis=1)
-            if kept.min() >= KEPT_LENGTH or rank >= len(columns):
+            if kept.min() >= KEPT_LENGTH or rank == full:
                 break
-            rank *= 2
+            rank = min(2 * rank, full)
         vectors = np.hstack([basis * idf[:, None], idf[:, None] ** 2]).astype(np.float32)
-        indexes.append(LatentIndex(chosen, columns, idf, vectors,
-                                   (targets / np.maximum(kept, 1e-9)[:, None]).T.astype(np.float32),
-                                   [owner for owner, _ in parts],
-                                   (MIN_HELD * kept * [length for *_, length in weighted]).astype(np.float32),
-                                   max(len(i.words) for i in chosen)))
-    return indexes
+        yield LatentIndex(chosen, columns, idf, vectors,
+                          (targets / np.maximum(kept, 1e-9)[:, None]).T.astype(np.float32),
+                          [owner for owner, _ in parts],
+                          (MIN_HELD * kept * [length for *_, length in weighted]).astype(np.float32),
+                          max(len(i.words) for i in chosen))
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text: str = "text",
@@ -255,8 +256,12 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_column: str = "
     types = source.schema["doc_id"].dataType.simpleString(), benchmark.schema[item_id].dataType.simpleString()
     schema = f"doc_id {types[0]}, item_id {types[1]}, word_share double, cosine double, first_word long"
     item_type = to_arrow_type(benchmark.schema[item_id].dataType)
-    found = docs.sparkSession.createDataFrame([], schema)
+    found, shared = docs.sparkSession.createDataFrame([], schema), None
     for index in build_indexes(source, benchmark, item_id, item_text, answer):
+        if shared:
+            # One block is held at a time.
+            found = stored(found, "benchmark-items")
+            shared.unpersist()
         shared = docs.sparkSession.sparkContext.broadcast(index)
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
@@ -276,10 +281,18 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_column: str = "
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_id: str = "item_id",
                       item_text: str = "text", answer: str | None = None) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark item; all columns stay."""
+    """``docs`` without the documents that hold a benchmark item; all columns stay.
+
+    Null, empty and wordless texts stay, texts of any length are searched whole,
+    and each of several equal rows is judged alike.
+    """
     position = docs.columns.index(text)
     source = docs.select(F.col(text).cast("string").alias("text"))
+    shared = None
     for index in build_indexes(source, benchmark, item_id, item_text, answer):
+        if shared:
+            docs = stored(docs, "clean-documents")
+            shared.unpersist()
         shared = docs.sparkSession.sparkContext.broadcast(index)
 
         def keep(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
