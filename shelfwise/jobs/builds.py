@@ -12,9 +12,10 @@ from shelfwise.functions.typing import utc_instant
 from shelfwise.jobs.common import build_stored, new_store
 from shelfwise.operators.layout import cluster_by
 from shelfwise.plans import builds
+from shelfwise.plans.audits import count_both
 from shelfwise.plans.checks import validate_raw_records
 from shelfwise.plans.marts import FACT_CLUSTER_KEYS
-from shelfwise.plans.models import MODEL_ORDER, STAGING_ORDER, model_frames
+from shelfwise.plans.models import LAYER, MODEL_KEYS, MODEL_ORDER, STAGING_ORDER, model_frames
 from shelfwise.plans.reports import daily_kpis
 from shelfwise.schemas import ENTITIES
 from shelfwise.sources.raw import read_all_raw
@@ -125,6 +126,36 @@ def dashboard_daily_kpis(spark: SparkSession, tables_dir: str, cut: dt.datetime
     return store.read("marts", "daily_kpis")
 
 
+def compare_with_rebuild(store: TableStore, rebuilt: Mapping[str, DataFrame]) -> DataFrame:
+    """For each model, how far its stored table has drifted from the rebuilt one.
+
+    Every row needs an equal partner of its own. Those without one are stored as
+    ``drift.<model>``, with their side and how many there are.
+    """
+    reports = []
+    for model, full in rebuilt.items():
+        stored = store.read(LAYER[model], model)
+        extra = F.col("_left") - F.col("_right")
+        store.write(count_both(stored, full).where(extra != 0).withColumns({
+            "_model": F.lit(model), "_side": F.when(extra > 0, "incremental").otherwise("full"),
+            "_rows": F.abs(extra)}).drop("_left", "_right"), "drift", model)
+        only = [F.coalesce(F.sum(F.when(F.col("_side") == side, F.col("_rows"))), F.lit(0))
+                for side in ("incremental", "full")]
+        # Keys with a NULL in them are not counted.
+        *unmatched, keys = store.read("drift", model).agg(*only, F.countDistinct(*MODEL_KEYS[model])).first()
+        size = stored.count()
+        reports.append((model, size, size - unmatched[0] + unmatched[1], *unmatched, keys))
+    return store.spark.createDataFrame(
+        reports, "model string, incremental_rows long, full_rows long, only_incremental long, only_full long, "
+                 "drifted_keys long")
+
+
+def incremental_drift_audit(spark: SparkSession, tables_dir: str, cut: dt.datetime = DEFAULT_CUT) -> DataFrame:
+    """Rows in which the tables after two incremental runs differ from a full rebuild."""
+    store = _two_runs(spark, tables_dir, MODEL_ORDER, cut)
+    return compare_with_rebuild(store, model_frames(read_all_raw(spark, tables_dir)))
+
+
 def replay_incremental_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replay every load in stamp order through the incremental models.
 

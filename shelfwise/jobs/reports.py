@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.jobs.common import models, new_store, raw_tables
-from shelfwise.plans import audits, reports as r, supply
+from shelfwise.plans import audits, reports as r, stock, supply
 
 
 # dim_products has exactly the rows and product columns of stg_products (suppliers are
@@ -181,3 +181,13 @@ def sales_drilldown(spark: SparkSession, tables_dir: str) -> DataFrame:
     spellings = audits.standardise_text_values(raw_tables(spark, tables_dir))
     store.write(r.sales_drilldown(m["fact_sales"], m["dim_stores"], _products(m), spellings), "marts", "sales_drilldown")
     return store.read("marts", "sales_drilldown")
+
+
+def stock_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = models(spark, tables_dir)
+    return stock.stock_ledger(m["fact_inventory"], m["stg_shipments"], _products(m))
+
+
+def stockout_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = models(spark, tables_dir)
+    return stock.stockout_cost(m["fact_inventory"], m["stg_shipments"], _products(m))

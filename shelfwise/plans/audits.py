@@ -22,6 +22,17 @@ SPELLED_COLUMNS = {
 }
 
 
+def count_both(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Distinct rows of both sides, with the number of times that ``_left`` and ``_right`` hold each.
+
+    NULL equals NULL. Equal rows are counted before they are exchanged.
+    """
+    sides = [side.select(*left.columns, F.lit(n).alias("_left"), F.lit(1 - n).alias("_right"))
+             for side, n in ((left, 1), (right, 0))]
+    return sides[0].unionByName(sides[1]).groupBy(*left.columns).agg(
+        F.sum("_left").alias("_left"), F.sum("_right").alias("_right"))
+
+
 def sale_amount_audit(stg_sales: DataFrame) -> DataFrame:
     """Sales whose amount is more than a cent away from quantity times price after discount."""
     full = F.col("quantity_sold").cast(DecimalType(10, 0)) * F.col("unit_price")
