@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shelfwise.llm import (
-    components, decontamination, language, packing, passages, personal_data, sharding, simhash, token_counts,
+    components, decontamination, jobs, language, packing, passages, personal_data, sharding, simhash, token_counts,
     token_files, tokens, vector_search,
 )
 from shelfwise.session import new_workspace
@@ -304,6 +304,16 @@ def test_shared_passages(spark):
     assert (first.start_word, first.end_word, first.other_start, first.other_end) == (0, 70, 90, 160)
 
 
+def test_every_holder_of_a_passage_has_rows_under_its_own_id(spark, tmp_path):
+    rng = np.random.default_rng(8)
+    fresh = lambda n: " ".join(f"v{x}" for x in rng.integers(0, 10**6, n))
+    passage = fresh(60)
+    rows = [(1, f"{fresh(30)} {passage}"), (2, f"{passage} {fresh(40)}"), (3, fresh(100))]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    found = jobs.shared_passages(spark, str(tmp_path)).collect()
+    assert sorted(map(tuple, found)) == [(1, 30, 90, 2, 0, 60, 1.0), (2, 0, 60, 1, 30, 90, 1.0)]
+
+
 def test_passages_are_found_beside_documents_with_fragments(spark):
     rng = np.random.default_rng(12)
     fresh = lambda n: [f"v{x}" for x in rng.integers(0, 10**6, n)]
