@@ -112,3 +112,18 @@ def test_daily_figures_count_each_row_once(raw, store):
              r.dispatched, r.delivered, r.late) for r in rows] == [
         (DAY[0], 0, 0, 0.0, 1, 0.0, 1, 0, 0), (DAY[1], 1, 1, 1.0, 1, 0.0, 1, 0, 0), (DAY[2], 1, 1, 1.0, 0, None, 0, 0, 0),
         (DAY[3], 3, 3, 9.0, 0, None, 0, 1, 1)]
+
+
+def test_stored_rows_are_exchanged_once_to_merge_new_ones(spark, store, raw, monkeypatch, capsys):
+    replace = TableStore.replace_partitions
+
+    def explained(self, df, layer, name, column, values):
+        if name == "fact_sales":
+            df.explain()
+        replace(self, df, layer, name, column, values)
+
+    monkeypatch.setattr(TableStore, "replace_partitions", explained)
+    builds.build_all(store, raw(2))
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange ") == 1 and "Join" not in plan
+    assert sales(store) == AFTER
