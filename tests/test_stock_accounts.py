@@ -7,6 +7,7 @@ from decimal import Decimal
 
 import pytest
 
+from shelfwise.jobs import builds
 from shelfwise.jobs.builds import compare_with_rebuild
 from shelfwise.jobs.common import new_store
 from shelfwise.plans import stock
@@ -87,3 +88,21 @@ def test_drift_counts_each_row_without_a_partner(spark):
     assert {(r.supplier_id, r.name, r._side, r._rows) for r in kept} == {
         ("a", "old", "incremental", 1), ("a", "new", "full", 1), ("b", "x", "incremental", 1),
         (None, "gone", "incremental", 1), ("d", "D", "full", 1)}
+
+
+def test_only_rows_near_a_drifted_key_are_compared_one_by_one(spark, monkeypatch):
+    compared, count_both = [], builds.count_both
+
+    def counted(left, right):
+        compared.append((left.count(), right.count()))
+        return count_both(left, right)
+
+    monkeypatch.setattr(builds, "count_both", counted)
+    store, schema = new_store(spark, "drift-cells"), "supplier_id string, name string, country string"
+    rows = [(f"S{i}", None, "Chile") for i in range(2000)]
+    store.write(spark.createDataFrame(rows, schema), "marts", "dim_suppliers")
+    # The last row has its value in another column.
+    full = spark.createDataFrame([*rows[:-1], ("S1999", "Chile", None)], schema)
+    assert [tuple(r) for r in compare_with_rebuild(store, {"dim_suppliers": full}).collect()] == [
+        ("dim_suppliers", 2000, 2000, 1, 1, 1)]
+    assert 1 <= compared[0][0] < 50 and 1 <= compared[0][1] < 50
