@@ -133,3 +133,17 @@ def test_subtotals_add_up_and_missing_values_stay_apart(spark):
     assert sorted(map(str, map(tuple, found.collect()))) == sorted(
         str((*key, len(rows), sum(r[2] for r in rows), sum((r[3] for r in rows), Decimal("0.00")),
              len({r[0] for r in rows} - {None}), len({r[1] for r in rows} - {None}))) for key, rows in expected.items())
+
+
+def test_subtotals_do_not_repeat_sales_for_every_count(spark, capsys):
+    sales = spark.createDataFrame([("S", "P", dt.date(2026, 3, 10), 2, Decimal("3.00"))],
+                                  "store_id string, product_id string, sale_date date, quantity_sold int, sale_amount decimal(10,2)")
+    names = "store_id string, region string", "product_id string, category string"
+    stores, products = (spark.createDataFrame([row], schema) for row, schema in zip((("S", "West"), ("P", "Toys")), names))
+    spellings = spark.createDataFrame([("raw_stores", "region", "West", "West"), ("raw_products", "category", "Toys", "Toys")],
+                                      "table_name string, column_name string, value string, standard_value string")
+    found = reports.sales_drilldown(sales, stores, products, spellings)
+    assert found.count() == 12
+    found.explain()
+    # Spark numbers the copies of a row by this column when one query counts several kinds of distinct values.
+    assert "gid#" not in capsys.readouterr().out
