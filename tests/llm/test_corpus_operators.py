@@ -327,6 +327,26 @@ def test_passages_are_found_beside_documents_with_fragments(spark):
     assert [tuple(r) for r in found] == [(11, 90, 150, 10, 30, 90, 1.0)]
 
 
+def test_edited_passages_around_a_common_line_are_found(spark, monkeypatch):
+    rng = np.random.default_rng(14)
+    fresh = lambda n: [f"v{x}" for x in rng.integers(0, 10**6, n)]
+    line = fresh(12)
+    rows = [(i, fresh(40) + line + fresh(40)) for i in range(40)]
+    want = set()
+    for i in range(50, 60, 2):
+        # Besides the line, no five words in a row stay.
+        passage = fresh(24) + line + fresh(24)
+        edited = [f"new{j}" if j % 5 == 4 and not 24 <= j < 36 else w for j, w in enumerate(passage)]
+        rows += [(i, fresh(30) + passage + fresh(30)), (i + 1, fresh(45) + edited + fresh(15))]
+        want.add((i + 1, i))
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in rows], "doc_id long, text string")
+    found = passages.shared_passages(docs).collect()
+    assert {(r.doc_id, r.other_doc_id) for r in found} == want
+    # The same when the holders of the line are compared in several blocks.
+    monkeypatch.setattr(passages, "BLOCK", 7)
+    assert sorted(passages.shared_passages(docs).collect()) == sorted(found)
+
+
 def test_passages_with_regular_edits_are_found(spark):
     rng = np.random.default_rng(13)
     fresh = lambda n: [f"v{x}" for x in rng.integers(0, 10**6, n)]
